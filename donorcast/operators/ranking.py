@@ -60,7 +60,7 @@ def stratified_ranks(
     df: DataFrame,
     strata: list[str],
     hash_col: str,
-    key: str,
+    key: str | list[str],
     name: str = "rank",
     bucket_bits: int = 10,
 ) -> DataFrame:
@@ -78,7 +78,8 @@ def stratified_ranks(
     offsets = counts.select(
         *strata, "_bucket", (F.sum("_rows").over(w_cum) - F.col("_rows")).alias("_offset")
     )
-    w_row = Window.partitionBy(*strata, "_bucket").orderBy("_order", key)
+    ties = [key] if isinstance(key, str) else list(key)
+    w_row = Window.partitionBy(*strata, "_bucket").orderBy("_order", *ties)
     ranked = keyed.withColumn("_in_bucket", F.row_number().over(w_row))
     # The offsets table has one row per (stratum, bucket): at most
     # 2**bucket_bits rows per stratum, so it is joined by broadcast only

@@ -102,3 +102,20 @@ def read_published(spark: SparkSession, base: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"nothing published under {base}")
     return spark.read.parquet(path)
+
+
+def source_fingerprint(spark: SparkSession, folder: str, names: list[str]) -> str:
+    """A digest of the input files (paths, sizes, modification times).
+
+    Jobs that keep intermediate results key them by this digest, so changed
+    inputs never reuse stale results.
+    """
+    parts = []
+    for name in names:
+        fs, jpath, _ = _fs(spark, f"{folder.rstrip('/')}/{name}.parquet")
+        if not fs.exists(jpath):
+            parts.append(f"{name}:missing")
+            continue
+        for st in fs.listStatus(jpath):
+            parts.append(f"{st.getPath()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:16]
