@@ -73,70 +73,76 @@ def lambda_max(design: DataFrame, label: str, terms: list[str], alpha: float) ->
 # Quadratic sub-problem: coordinate descent, vectorised over models.
 
 
-def _soft(z: np.ndarray, t: float) -> np.ndarray:
-    return np.sign(z) * np.maximum(np.abs(z) - t, 0.0)
+def _active_set(Q, c, b, l1, l2, free, tol=1e-12, max_iter=None):
+    """Exact minimiser of 1/2 b'Qb - c'b + sum l1|b| + 1/2 sum l2 b^2 for one model.
+
+    Primal active-set method (as for the lasso by Osborne, Presnell and
+    Turlach, 2000): solve on the current non-zero set with fixed signs,
+    step back to the first sign change and drop that coordinate, or add the
+    coordinate that violates optimality the most, until the optimality
+    (KKT) conditions hold.  ``b`` is a warm start; ``free`` marks coordinates
+    allowed to move.
+    """
+    d = len(c)
+    max_iter = max_iter or 20 * d + 20
+    b = np.where(free, b, 0.0).astype(float)
+    unpen = free & (l1 == 0)
+    act = free & ((b != 0.0) | unpen)
+    sgn = np.sign(b)
+    for _ in range(max_iter):
+        idx = np.flatnonzero(act)
+        if len(idx):
+            A = Q[np.ix_(idx, idx)] + np.diag(l2[idx] + 1e-14)
+            rhs = c[idx] - l1[idx] * sgn[idx]
+            try:
+                h = np.linalg.solve(A, rhs)
+            except np.linalg.LinAlgError:
+                h = np.linalg.lstsq(A, rhs, rcond=None)[0]
+            pen = l1[idx] > 0
+            flips = pen & (sgn[idx] * h < 0)
+            if flips.any():
+                cur = b[idx]
+                t = np.ones(len(idx))
+                t[flips] = cur[flips] / (cur[flips] - h[flips])
+                step = float(np.min(t[flips]))
+                b[idx] = cur + step * (h - cur)
+                hit = idx[flips & (t <= step + 1e-15)]
+                b[hit] = 0.0
+                act[hit] = False
+                sgn[hit] = 0.0
+                continue
+            b[:] = 0.0
+            b[idx] = h
+        else:
+            b[:] = 0.0
+        g = c - Q @ b
+        viol = np.where(free & ~act, np.abs(g) - l1, -np.inf)
+        j = int(np.argmax(viol))
+        if viol[j] <= tol * max(1.0, float(np.max(np.abs(c)))):
+            return b
+        act[j] = True
+        sgn[j] = np.sign(g[j])
+    return b
 
 
 def solve_quadratic(
-    Q: np.ndarray, c: np.ndarray, b0: np.ndarray, lam: float, alpha: float,
-    penalised: np.ndarray, active: np.ndarray, tol: float = 1e-13, max_sweeps: int = 100000,
+    Q: np.ndarray, c: np.ndarray, b0: np.ndarray, lam, alpha: float,
+    penalised: np.ndarray, active: np.ndarray,
 ) -> np.ndarray:
     """argmin_b 1/2 b'Qb - c'b + lam * sum_j pen_j (alpha |b_j| + (1 - alpha)/2 b_j^2).
 
-    Q: (M, d, d); c, b0: (M, d); ``penalised`` (d,) marks penalised
-    coordinates (the intercept is not); ``active`` (M, d) marks coordinates
-    free to move (constant terms stay 0).  Coordinate descent, then an exact
-    solve on the active set whose KKT conditions are checked.
+    Q: (M, d, d); c, b0: (M, d); ``lam`` a scalar or one penalty per model;
+    ``penalised`` (d,) marks penalised coordinates (the intercept is not);
+    ``active`` (M, d) marks coordinates free to move (constant terms stay 0).
+    Each model is solved exactly by ``_active_set``, warm-started at ``b0``.
     """
-    b = np.where(active, b0, 0.0).copy()
     M, d, _ = Q.shape
-    l1 = lam * alpha * penalised
-    l2 = lam * (1.0 - alpha) * penalised
-    diag = np.einsum("mii->mi", Q) + l2
-    safe_diag = np.where(diag > 0, diag, 1.0)
-    grad = c - np.einsum("mij,mj->mi", Q, b)
-    for _ in range(max_sweeps):
-        biggest = 0.0
-        for j in range(d):
-            if not active[:, j].any():
-                continue
-            old = b[:, j].copy()
-            rho = grad[:, j] + Q[:, j, j] * old
-            new = np.where(active[:, j] & (diag[:, j] > 0), _soft(rho, l1[j]) / safe_diag[:, j], 0.0)
-            delta = new - old
-            if np.any(delta != 0.0):
-                b[:, j] = new
-                grad -= Q[:, :, j] * delta[:, None]
-                biggest = max(biggest, float(np.max(np.abs(delta) * np.sqrt(np.maximum(diag[:, j], 0.0)))))
-        if biggest < tol:
-            break
-    return _polish(Q, c, b, l1, l2, active)
-
-
-def _polish(Q, c, b, l1, l2, active) -> np.ndarray:
-    """Exact solution on each model's active set when its KKT conditions hold."""
-    out = b.copy()
-    for m in range(b.shape[0]):
-        nz = (b[m] != 0.0) & active[m]
-        if not nz.any():
-            continue
-        idx = np.flatnonzero(nz)
-        s = np.sign(b[m, idx])
-        A = Q[m][np.ix_(idx, idx)] + np.diag(l2[idx])
-        rhs = c[m, idx] - l1[idx] * s
-        try:
-            sol = np.linalg.solve(A, rhs)
-        except np.linalg.LinAlgError:
-            continue
-        pen = l1[idx] > 0
-        if np.any(np.sign(sol[pen]) != s[pen]):
-            continue
-        cand = np.zeros_like(b[m])
-        cand[idx] = sol
-        g = c[m] - Q[m] @ cand
-        free = active[m] & ~nz
-        if np.all(np.abs(g[free]) <= l1[free] * (1 + 1e-9) + 1e-12):
-            out[m] = cand
+    lam = np.broadcast_to(np.asarray(lam, dtype=float), (M,))
+    out = np.zeros((M, d))
+    for m in range(M):
+        l1 = lam[m] * alpha * penalised
+        l2 = lam[m] * (1.0 - alpha) * penalised
+        out[m] = _active_set(Q[m], c[m], b0[m], l1, l2, active[m])
     return out
 
 
@@ -405,14 +411,7 @@ def binomial_path(
         if len(todo) == 0:
             break
         c = np.einsum("mij,mj->mi", H[todo], theta[todo]) - g[todo]
-        prop = np.empty((len(todo), d))
-        # Models at the same penalty share one solve call.
-        for value in np.unique(lam[todo]):
-            grp = np.flatnonzero(lam[todo] == value)
-            prop[grp] = solve_quadratic(
-                H[todo][grp], c[grp], theta[todo][grp], float(value), alpha, penalised, active[todo][grp],
-                tol=1e-11, max_sweeps=5000,
-            )
+        prop = solve_quadratic(H[todo], c, theta[todo], lam[todo], alpha, penalised, active[todo])
         step = np.max(np.abs(prop - theta[todo]), axis=1)
         finished = step < tol
         done[todo[finished]] = True

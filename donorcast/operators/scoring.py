@@ -30,13 +30,18 @@ def term_column(term: str) -> Column:
     return F.col(term).cast("double")
 
 
-def linear_predictor(coefficients: Mapping[str, float]) -> Column:
-    """intercept + sum(coefficient * term); zero coefficients are skipped."""
+def linear_predictor(coefficients: Mapping[str, float], from_terms: bool = False) -> Column:
+    """intercept + sum(coefficient * term); zero coefficients are skipped.
+
+    Terms are computed from feature columns, or read as columns of their own
+    name when ``from_terms`` (rows of a design matrix).
+    """
     eta = F.lit(float(coefficients.get(INTERCEPT, 0.0)))
     for term, value in coefficients.items():
         if term == INTERCEPT or value == 0.0:
             continue
-        eta = eta + F.lit(float(value)) * term_column(term)
+        x = F.col(term).cast("double") if from_terms else term_column(term)
+        eta = eta + F.lit(float(value)) * x
     return eta
 
 

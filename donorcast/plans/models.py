@@ -137,7 +137,7 @@ def response_fit_at_lambda(
     lmax = glm.lambda_max(rows, "label", RESPONSE_TERMS, params.response_alpha)
     fit = glm.binomial_path(rows, "label", RESPONSE_TERMS, _path_to_target(lmax, params, share), params.response_alpha)
     coef = _coef_map(RESPONSE_TERMS, fit.coef[-1, -1])
-    return rows.select("contact_id", logistic(linear_predictor(coef)).alias("prob"))
+    return rows.select("contact_id", logistic(linear_predictor(coef, from_terms=True)).alias("prob"))
 
 
 def amount_fit_at_lambda(
@@ -148,7 +148,7 @@ def amount_fit_at_lambda(
     lmax = glm.lambda_max(rows, "log_amount", AMOUNT_TERMS, params.amount_alpha)
     fit = glm.gaussian_path(rows, "log_amount", AMOUNT_TERMS, np.array([share * lmax]), params.amount_alpha)
     coef = _coef_map(AMOUNT_TERMS, fit.coef[-1, -1])
-    return rows.select("contact_id", linear_predictor(coef).alias("pred_log_amount"))
+    return rows.select("contact_id", linear_predictor(coef, from_terms=True).alias("pred_log_amount"))
 
 
 def amount_coefficient_path(spark: SparkSession, data_dir: str, params: CampaignParams = DEFAULT_PARAMS) -> DataFrame:
@@ -227,3 +227,81 @@ def campaign_run(
     """Run (or resume) the whole campaign job and return the delivered list."""
     run = CampaignRun(spark, data_dir, params, out_dir).run()
     return read_tsv(spark, f"{run.submission()}/submission.tsv", SUBMISSION_SCHEMA).orderBy("contact_id")
+
+
+# DuckDB statements of the jobs whose result SQL can state exactly.
+def _design_sql() -> tuple[str, str]:
+    from .features import CALIBRATION_FEATURE_TABLE_SQL
+
+    def term(t: str) -> str:
+        if t.startswith("log1p_"):
+            x = t[len("log1p_"):]
+            return f"CASE WHEN {x} > -1 THEN ln(1 + CAST({x} AS DOUBLE)) END AS {t}"
+        return f"CAST({t} AS DOUBLE) AS {t}"
+
+    response = (
+        "SELECT contact_id, CAST(will_donate AS DOUBLE) AS label, "
+        + ", ".join(term(t) for t in RESPONSE_TERMS)
+        + f" FROM ({CALIBRATION_FEATURE_TABLE_SQL})"
+    )
+    amount = (
+        "SELECT contact_id, CASE WHEN final_amount > 0 THEN ln(final_amount) END AS log_amount, "
+        + ", ".join(term(t) for t in AMOUNT_TERMS)
+        + f" FROM ({CALIBRATION_FEATURE_TABLE_SQL}) WHERE final_amount <> 0"
+    )
+    return response, amount
+
+
+RESPONSE_DESIGN_MATRIX_SQL, AMOUNT_DESIGN_MATRIX_SQL = _design_sql()
+
+
+def _lambda_grid_sql() -> str:
+    def model(name: str, design: str, label: str, terms: list[str], alpha: float) -> str:
+        complete = " AND ".join(f"{c} IS NOT NULL" for c in [label, *terms])
+        ratios = " UNION ALL ".join(
+            f"SELECT CASE WHEN var_pop({t}) > 0 THEN abs(covar_pop({t}, {label})) / (sqrt(var_pop({t})) * {alpha}) "
+            f"END AS r FROM d" for t in terms
+        )
+        return (
+            f"SELECT '{name}' AS model, CAST(i AS INTEGER) AS step, "
+            f"coalesce(m.lmax, 0.0) * power(1e-4, (i - 1) / 99.0) AS lambda "
+            f"FROM (WITH d AS (SELECT * FROM ({design}) WHERE {complete}) SELECT max(r) AS lmax FROM ({ratios})) m, "
+            f"range(1, 101) t(i)"
+        )
+
+    return (
+        model("response", RESPONSE_DESIGN_MATRIX_SQL, "label", RESPONSE_TERMS, 1.0)
+        + " UNION ALL "
+        + model("amount", AMOUNT_DESIGN_MATRIX_SQL, "log_amount", AMOUNT_TERMS, 0.6)
+    )
+
+
+LAMBDA_GRID_SQL = _lambda_grid_sql()
+
+
+def _minority_neighbours_sql() -> str:
+    from .features import CALIBRATION_FEATURE_TABLE_SQL
+
+    dist = " + ".join(f"power(CAST(a.{c} AS DOUBLE) - CAST(b.{c} AS DOUBLE), 2)" for c in SMOTE_COLUMNS)
+    return f"""
+WITH f AS ({CALIBRATION_FEATURE_TABLE_SQL}),
+cls AS (
+    SELECT CASE WHEN count(*) FILTER (WHERE will_donate = 1) <= count(*) FILTER (WHERE will_donate = 0)
+                THEN 1 ELSE 0 END AS v,
+           least(count(*) FILTER (WHERE will_donate = 1), count(*) FILTER (WHERE will_donate = 0)) AS m
+    FROM f
+),
+pts AS (SELECT f.* FROM f, cls WHERE f.will_donate = cls.v),
+pairs AS (
+    SELECT a.contact_id, b.contact_id AS neighbour_id, sqrt({dist}) AS distance
+    FROM pts a JOIN pts b ON a.contact_id <> b.contact_id
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY contact_id ORDER BY distance, neighbour_id) AS rank FROM pairs
+)
+SELECT contact_id, CAST(rank AS INTEGER) AS rank, neighbour_id, distance
+FROM ranked, cls WHERE rank <= least(5, cls.m - 1)
+"""
+
+
+MINORITY_NEIGHBOURS_SQL = _minority_neighbours_sql()

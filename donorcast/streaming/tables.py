@@ -1,0 +1,64 @@
+"""Tables maintained by streaming jobs, versioned by micro-batch.
+
+A ``BatchVersionedTable`` stores one complete version per micro-batch in a
+folder named after the batch id.  Structured Streaming replays a batch with
+the same id after a failure; a version already committed for that id is then
+left as it is, so every batch is applied exactly once however often the job
+stops and restarts.  Readers take the committed version of the highest batch
+id; earlier versions are never deleted (retention is left to the operator).
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from ..sources.storage import exists, list_dirs
+
+_PREFIX = "b"
+
+
+class BatchVersionedTable:
+    def __init__(self, spark: SparkSession, base: str, schema: StructType, partition_by: list[str] | None = None):
+        self.spark = spark
+        self.base = base.rstrip("/")
+        self.schema = schema
+        self.partition_by = partition_by
+
+    def _committed(self) -> list[tuple[int, str]]:
+        out = []
+        for name in list_dirs(self.spark, self.base):
+            if not name.startswith(_PREFIX):
+                continue
+            head = name[len(_PREFIX):].split("-", 1)[0]
+            if head.isdigit() and exists(self.spark, f"{self.base}/{name}/_SUCCESS"):
+                out.append((int(head), f"{self.base}/{name}"))
+        return sorted(out)
+
+    def has_batch(self, batch_id: int) -> bool:
+        return any(b == batch_id for b, _ in self._committed())
+
+    def latest_path(self) -> str | None:
+        committed = self._committed()
+        return committed[-1][1] if committed else None
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The latest committed version, or the latest one older than batch ``before``."""
+        committed = [c for c in self._committed() if before is None or c[0] < before]
+        path = committed[-1][1] if committed else None
+        if path is None:
+            return self.spark.createDataFrame([], self.schema)
+        df = self.spark.read.parquet(path)
+        return df.select(*[f.name for f in self.schema.fields])
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        """Commit ``df`` as the version of ``batch_id`` unless one exists."""
+        if self.has_batch(batch_id):
+            return
+        path = f"{self.base}/{_PREFIX}{batch_id:015d}-{uuid.uuid4().hex[:8]}"
+        writer = df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(path)
