@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_PARAMS, CampaignParams
+from ..operators import approx as approx_ops
 from ..operators import quality as ops
 from ..operators.curation import distinct_actions, latest_acts, merge_actions, merge_acts
 from ..operators.features import HISTORY_FEATURES, feature_table
@@ -300,3 +301,15 @@ def _feature_drift_sql() -> str:
 
 
 FEATURE_DRIFT_SUMMARY_SQL = _feature_drift_sql()
+
+
+def approx_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct recipients and givers per campaign code (sketches, not sets)."""
+    t = CampaignTables.load(spark, data_dir)
+    return approx_ops.campaign_reach(t.actions, t.acts)
+
+
+def approx_gift_quantiles(spark: SparkSession, data_dir: str, params: CampaignParams = DEFAULT_PARAMS) -> DataFrame:
+    """Estimated amount quantiles of one-off gifts and automatic deductions."""
+    t = CampaignTables.load(spark, data_dir)
+    return approx_ops.gift_quantiles(latest_acts(t.acts), [params.gift_type, params.recurring_type])
