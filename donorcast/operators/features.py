@@ -247,8 +247,14 @@ def clean_actions(tables: CampaignTables) -> DataFrame:
     return distinct_actions(tables.actions.select("id", "contact_id", "action_date"))
 
 
-def contacts_by_key(tables: CampaignTables) -> DataFrame:
-    return unique_by_key(tables.contacts.select("id", "prefix_id"), "id", "contacts")
+def contacts_by_key(tables: CampaignTables, params: CampaignParams) -> DataFrame:
+    """Title flags per contact record, one row per key (a repeated key fails).
+
+    The integer flags are computed before the key check, so the check is a
+    hash aggregate over fixed-width columns.
+    """
+    flags = title_flags(tables.contacts.select("id", "prefix_id"), params)
+    return unique_by_key(flags, "contact_id", "contacts")
 
 
 def build_features(
@@ -280,7 +286,7 @@ def build_features(
     if wanted & actions_cols:
         df = df.join(actions_by_contact(clean_actions(tables), params), "contact_id", "left")
     if wanted & title_cols:
-        df = df.join(title_flags(contacts_by_key(tables), params), "contact_id", "left")
+        df = df.join(contacts_by_key(tables, params), "contact_id", "left")
 
     stages: list[dict[str, Column]] = [_labels()]
     if wanted & acts_cols:
