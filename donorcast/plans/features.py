@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_PARAMS, CampaignParams
 from ..operators.features import FEATURE_COLUMNS, build_features, feature_table
+from ..operators.legacy import legacy_feature_table
 from ..sources.storage import publish_parquet, read_published, workspace
 from ..sources.tables import CampaignTables
 
@@ -127,6 +128,19 @@ def feature_snapshot(
     return read_published(spark, base).select(*FEATURE_COLUMNS, F.col("calibration").cast("int"))
 
 
+def legacy_features(
+    spark: SparkSession, data_dir: str, params: CampaignParams = DEFAULT_PARAMS
+) -> DataFrame:
+    """The calibration feature table with the original database's semantics.
+
+    Raw rows (no de-duplication), padded case-insensitive codes, decimal
+    division with its rounding and loose-grouping June flags; for comparing
+    the curated table with the numbers the campaign was first built on.
+    """
+    tables = CampaignTables.load(spark, data_dir)
+    return legacy_feature_table(tables, params, cohort=1).orderBy("final_amount", "contact_id")
+
+
 # DuckDB statement of the feature table, one subquery per feature family,
 # written independently of the single-scan Spark plan above.  Tests run it
 # over the same Parquet tables (registered as views under their table names)
