@@ -189,3 +189,21 @@ def solicit_counts(decisions: DataFrame) -> DataFrame:
         F.count_if(s == 0).alias("skipped"),
         F.count_if(s.isNull()).alias("undecided"),
     )
+
+
+def segment_backtest(scored: DataFrame, gift: str, cost: float, segments: list[Column]) -> DataFrame:
+    """Back-tested rule profit versus soliciting everyone, per segment.
+
+    One grouped aggregation over the scored rows; unsolicited contacts give
+    nothing and every solicitation costs ``cost``.
+    """
+    chosen = F.col("solicit") == F.lit(1)
+    g = F.col(gift).cast("double")
+    c = F.lit(float(cost))
+    return scored.groupBy(*segments).agg(
+        F.count(F.lit(1)).alias("contacts"),
+        F.count_if(chosen).alias("solicited"),
+        F.count_if(g > 0).alias("responders"),
+        F.coalesce(F.sum(F.when(chosen, g - c)), F.lit(0.0)).alias("profit_rule"),
+        F.coalesce(F.sum(g - c), F.lit(0.0)).alias("profit_all"),
+    )

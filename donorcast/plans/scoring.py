@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -269,3 +269,63 @@ SELECT count(*) FILTER (WHERE solicit = 1) AS solicited,
        coalesce(sum(score) FILTER (WHERE solicit = 1), 0.0) - 2.0 * count(*) FILTER (WHERE solicit = 1) AS expected_profit
 FROM s
 """
+
+
+def _title_group() -> Column:
+    return (
+        F.when(F.col("is_female") == 1, F.lit("female"))
+        .when(F.col("is_male") == 1, F.lit("male"))
+        .when(F.col("is_couple") == 1, F.lit("couple"))
+        .when(F.col("is_gender_unknown") == 1, F.lit("unknown"))
+        .otherwise(F.lit("other"))
+    )
+
+
+def _recency_band() -> Column:
+    y = F.col("years_since_latest_donation")
+    return (
+        F.when(F.col("num_donations") == 0, F.lit("no gift"))
+        .when(y < 1, F.lit("under 1 year"))
+        .when(y < 2, F.lit("1 to 2 years"))
+        .when(y < 5, F.lit("2 to 5 years"))
+        .otherwise(F.lit("5 years or more"))
+    )
+
+
+def segment_profit_backtest(
+    spark: SparkSession, data_dir: str, params: CampaignParams = DEFAULT_PARAMS
+) -> DataFrame:
+    """Where the stored rule gains or loses: back-tested profit per title group and recency band.
+
+    For each (title group, band of years since the last one-off gift) of the
+    calibration cohort: contacts, solicited by the rule, responders, profit
+    of the rule (solicited contacts' gifts minus their cost) and profit of
+    soliciting everyone.
+    """
+    feats = _features(spark, data_dir, 1, params).withColumns(
+        {"title_group": _title_group(), "recency_band": _recency_band()}
+    )
+    scored = decisions(feats, FIXED_RESPONSE, FIXED_AMOUNT, params.cost, keep=["final_amount", "title_group", "recency_band"])
+    return ops.segment_backtest(scored, "final_amount", params.cost, [F.col("title_group"), F.col("recency_band")])
+
+
+SEGMENT_PROFIT_BACKTEST_SQL = f"""
+WITH s AS (SELECT * FROM ({CALIBRATION_FIXED_SCORES_SQL})),
+f AS (SELECT contact_id, is_female, is_male, is_couple, is_gender_unknown, num_donations, years_since_latest_donation
+      FROM ({_COHORT_FEATURES_SQL.format(cohort=1)})),
+j AS (
+    SELECT s.*,
+        CASE WHEN is_female = 1 THEN 'female' WHEN is_male = 1 THEN 'male' WHEN is_couple = 1 THEN 'couple'
+             WHEN is_gender_unknown = 1 THEN 'unknown' ELSE 'other' END AS title_group,
+        CASE WHEN num_donations = 0 THEN 'no gift' WHEN years_since_latest_donation < 1 THEN 'under 1 year'
+             WHEN years_since_latest_donation < 2 THEN '1 to 2 years' WHEN years_since_latest_donation < 5 THEN '2 to 5 years'
+             ELSE '5 years or more' END AS recency_band
+    FROM s JOIN f USING (contact_id)
+)
+SELECT title_group, recency_band, count(*) AS contacts,
+       count(*) FILTER (WHERE solicit = 1) AS solicited,
+       count(*) FILTER (WHERE final_amount > 0) AS responders,
+       coalesce(sum(final_amount - 2.0) FILTER (WHERE solicit = 1), 0.0) AS profit_rule,
+       coalesce(sum(final_amount - 2.0), 0.0) AS profit_all
+FROM j GROUP BY 1, 2
+"""

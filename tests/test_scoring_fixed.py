@@ -56,3 +56,8 @@ def test_backtest_small_case(spark):
     r = ops.profit_backtest(df, "gift", 2.0).first()
     assert r["profit"] == pytest.approx(46.0)
     assert r["solicited"] == 2
+
+
+def test_segment_backtest_matches_sql(spark, odd_dir):
+    compare_sql(jobs.segment_profit_backtest(spark, odd_dir), odd_dir, jobs.SEGMENT_PROFIT_BACKTEST_SQL,
+                ["title_group", "recency_band"])
