@@ -9,7 +9,11 @@ from donorcast.sources.schemas import SchemaMismatch
 
 
 def _copy_tables(src: str, changes: dict[str, str]) -> str:
-    """A folder of the four tables, some replaced by a DuckDB statement over the originals."""
+    """A folder of the four tables, some replaced by a DuckDB statement over the originals.
+
+    The altered tables (a dropped column, a changed type, repeated keys) are
+    made up for the test to exercise the failure paths.
+    """
     out = tempfile.mkdtemp(prefix="tables-")
     con = duckdb.connect()
     for t in ["contacts", "assignment2", "acts", "actions"]:
