@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -38,10 +38,11 @@ from ..operators.features import FEATURE_COLUMNS
 from ..operators.sampling import assign_folds, effective_folds, stratified_split
 from ..operators.scoring import INTERCEPT, amount_errors, brier, linear_predictor, logistic, score_contacts
 from ..operators.smote import smote
-from ..sources.sinks import write_tsv
+from ..sources.sinks import read_tsv, write_tsv
 from ..sources.storage import exists, list_dirs, source_fingerprint, workspace
 from ..sources.tables import CampaignTables
 from .features import build_feature_snapshot
+from .scoring import SUBMISSION_SCHEMA
 
 HOLDOUT_COLUMNS = ["brier", "response_rows", "mse_log", "mse_amount", "mse_mixed", "amount_rows"]
 STAGES = ["features", "response", "amount", "holdout", "scoring", "submission"]
@@ -261,3 +262,21 @@ class CampaignRun:
         for stage in STAGES[: STAGES.index(until) + 1]:
             getattr(self, stage)()
         return self
+
+
+def run_campaign(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    seed: int = DEFAULT_PARAMS.seed,
+    as_of=DEFAULT_PARAMS.as_of,
+    cost: float = DEFAULT_PARAMS.cost,
+    params: CampaignParams = DEFAULT_PARAMS,
+) -> DataFrame:
+    """Run or resume the campaign job; returns the delivered (contact_id, solicit) list.
+
+    ``output_dir`` holds every stage; running again with the same inputs
+    and arguments resumes after the last completed stage.
+    """
+    run = CampaignRun(spark, input_dir, replace(params, seed=seed, as_of=as_of, cost=cost), output_dir).run()
+    return read_tsv(spark, f"{run.submission()}/submission.tsv", SUBMISSION_SCHEMA).orderBy("contact_id")

@@ -119,12 +119,6 @@ def lambda_grid(spark: SparkSession, data_dir: str, params: CampaignParams = DEF
 # -- fits at a fixed penalty and along the path ---------------------------------
 
 
-def _path_to_target(lmax: float, params: CampaignParams, share: float) -> np.ndarray:
-    grid = glm.lambda_sequence(lmax, params.n_lambda, params.lambda_min_ratio)
-    target = share * lmax
-    return np.concatenate([grid[grid > target], [target]])
-
-
 def _coef_map(terms: list[str], coef: np.ndarray) -> dict[str, float]:
     return {INTERCEPT: float(coef[0]), **{t: float(v) for t, v in zip(terms, coef[1:])}}
 
@@ -135,7 +129,7 @@ def response_fit_at_lambda(
     """Lasso logistic fit on all calibration rows at share x lambda_max; fitted probabilities."""
     rows = _response_rows(spark, data_dir, params)
     lmax = glm.lambda_max(rows, "label", RESPONSE_TERMS, params.response_alpha)
-    fit = glm.binomial_path(rows, "label", RESPONSE_TERMS, _path_to_target(lmax, params, share), params.response_alpha)
+    fit = glm.binomial_path(rows, "label", RESPONSE_TERMS, np.array([share * lmax]), params.response_alpha)
     coef = _coef_map(RESPONSE_TERMS, fit.coef[-1, -1])
     return rows.select("contact_id", logistic(linear_predictor(coef, from_terms=True)).alias("prob"))
 
@@ -224,7 +218,12 @@ def submission_export(spark: SparkSession, data_dir: str, params: CampaignParams
 def campaign_run(
     spark: SparkSession, data_dir: str, params: CampaignParams = DEFAULT_PARAMS, out_dir: str | None = None
 ) -> DataFrame:
-    """Run (or resume) the whole campaign job and return the delivered list."""
+    """Run (or resume) the whole campaign job and return the delivered list.
+
+    Without ``out_dir`` the run lives in the session's workspace, keyed by
+    the inputs and parameters; ``plans.campaign.run_campaign`` takes every
+    location and setting explicitly.
+    """
     run = CampaignRun(spark, data_dir, params, out_dir).run()
     return read_tsv(spark, f"{run.submission()}/submission.tsv", SUBMISSION_SCHEMA).orderBy("contact_id")
 

@@ -49,3 +49,14 @@ def test_run_laws(spark, small_dir):
     over = run.read("response", "oversampled")
     minority = split.where("in_train").groupBy("will_donate").count().orderBy("count").first()["count"]
     assert over.count() == split.where("in_train").count() + minority
+
+
+def test_entry_point_with_explicit_settings(spark, small_dir):
+    from datetime import date
+
+    from donorcast.plans.campaign import run_campaign
+
+    out = tempfile.mkdtemp(prefix="camp-")
+    rows = run_campaign(spark, small_dir, out, seed=7, as_of=date(2018, 6, 25), cost=2.0, params=PARAMS).collect()
+    assert len(rows) == spark.read.parquet(f"{small_dir}/assignment2.parquet").where("calibration = 0").count()
+    assert [r[0] for r in rows] == sorted(r[0] for r in rows)

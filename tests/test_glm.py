@@ -109,3 +109,23 @@ def test_cv_choice_small_case():
     assert curve["cv_se"] == pytest.approx(se)
     assert res.lambdas[curve["is_min"]][0] == 0.01
     assert res.lambdas[curve["is_1se"]][0] == 0.1
+
+
+def test_response_fit_on_campaign_rows_is_optimal(spark, small_dir):
+    """KKT check of the fixed-penalty lasso fit on the real design rows (collinear terms)."""
+    from donorcast.operators.design import RESPONSE_TERMS, complete_rows
+    from donorcast.plans import models
+
+    fit = models.response_fit_at_lambda(spark, small_dir).toPandas().sort_values("contact_id")
+    rows = complete_rows(models.response_design_matrix(spark, small_dir), RESPONSE_TERMS).toPandas()
+    rows = rows.sort_values("contact_id")
+    X, y = rows[RESPONSE_TERMS].to_numpy(float), rows["label"].to_numpy(float)
+    mu, sd = X.mean(0), X.std(0)
+    ok = sd > 0
+    cov = ((X - mu) * (y - y.mean())[:, None]).mean(0)
+    lam = 0.05 * max(abs(cov[ok]) / sd[ok])
+    p = fit["prob"].to_numpy()
+    grad = ((p - y)[:, None] * (X - mu) / np.where(ok, sd, 1.0)).mean(0)
+    assert abs((p - y).mean()) < 1e-6
+    # Every term's gradient stays within the penalty (equality holds on the active terms).
+    assert np.all(np.abs(grad[ok]) <= lam * (1 + 1e-4) + 1e-7)
