@@ -58,8 +58,10 @@ def _sites(points: DataFrame, key: str, k: int) -> DataFrame:
     return smallest.join(mult, "x").withColumn("site", F.col("ids")[0])
 
 
-def _directions(sites: DataFrame, dims: int, extra_random: int, seed: int) -> list[np.ndarray]:
-    """Leading principal directions of the sites, plus seeded random ones."""
+def _directions(
+    sites: DataFrame, dims: int, extra_random: int, seed: int, principal: int = 2
+) -> list[np.ndarray]:
+    """The ``principal`` leading principal directions of the sites, plus seeded random ones."""
     x = F.col("x")
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.sum(x[i]).alias(f"s{i}") for i in range(dims)]
@@ -73,7 +75,7 @@ def _directions(sites: DataFrame, dims: int, extra_random: int, seed: int) -> li
             cov[i, j] = cov[j, i] = (r[f"p{i}_{j}"] or 0.0) / n - mean[i] * mean[j]
     vals, vecs = np.linalg.eigh(cov)
     order = np.argsort(vals)[::-1]
-    dirs = [vecs[:, order[0]], vecs[:, order[1] if dims > 1 else order[0]]]
+    dirs = [vecs[:, order[min(i, dims - 1)]] for i in range(max(principal, 2))]
     rng = random.Random(seed)
     for _ in range(extra_random):
         v = np.array([rng.gauss(0.0, 1.0) for _ in range(dims)])
@@ -231,13 +233,13 @@ def exact_neighbours(points: DataFrame, key: str, columns: list[str], k: int, se
 
 def approximate_neighbours(
     points: DataFrame, key: str, columns: list[str], k: int, seed: int = 0,
-    extra_directions: int = 2, reach: int | None = None,
+    principal: int = 6, extra_directions: int = 4, reach: int | None = None,
 ) -> DataFrame:
     """Up to k near neighbours per point, from projection-order candidates only.
 
-    Candidates are the sites adjacent along the two principal and a few
+    Candidates are the sites adjacent along the leading principal and a few
     seeded random directions; their exact distances are ranked.  Work per
-    point is bounded by ``reach`` x directions, whatever the class size.
+    point is bounded by 2 x ``reach`` x directions, whatever the class size.
     """
     dims = len(columns)
     if k <= 0:
@@ -246,11 +248,11 @@ def approximate_neighbours(
         )
     pts = _prepared(points, key, columns)
     sites = _sites(pts, key, k).persist()
-    dirs = _directions(sites, dims, extra_directions, seed)
+    dirs = _directions(sites, dims, extra_directions, seed, principal)
     cand = None
     for i, d in enumerate(dirs):
         s = sites.withColumn(f"p{i}", _project(d))
-        c = _order_candidates(s, f"p{i}", reach or 2 * k)
+        c = _order_candidates(s, f"p{i}", reach or 8 * k)
         cand = c if cand is None else cand.unionByName(c)
     lists = _nearest_lists(cand.distinct(), sites.select("site", "x", "ids"), dims, k)
     return _per_point(pts, sites.select("x", "site"), lists, key, k)
