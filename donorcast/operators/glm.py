@@ -15,13 +15,14 @@ The data never leaves the executors:
   the small Gram matrix.  Ten folds times a hundred penalties cost one pass.
 
 * **Binomial** (response).  Proximal Newton: each pass computes, for every
-  model at once (one per held-out fold, plus one on all rows), the gradient,
-  Hessian and loss at the current coefficients.  Each task reduces its
-  Arrow batches to one partial-sum vector with NumPy; the vectors are summed
-  by Spark's vector summariser, and only that sum reaches the driver, where
-  coordinate descent solves the quadratic model.  Steps that do not lower
-  the objective are halved.  Penalties are visited from the largest down,
-  each warm-started from the previous solution, so most need one pass.
+  model at once (every penalty of the path for each held-out fold and for
+  all rows), the gradient, Hessian and loss at the current coefficients.
+  Each task reduces its Arrow batches to one partial-sum vector with NumPy;
+  the vectors are summed by Spark's vector summariser, and only that sum
+  reaches the driver, where an exact active-set method solves each model's
+  small quadratic sub-problem.  Steps that do not lower the objective are
+  halved.  All models advance together, so the number of passes is that of
+  the slowest model (about ten to twenty), not penalties x folds.
 
 Terms are shifted by their overall means before any moment is taken, which
 keeps the sums of squares well conditioned.

@@ -1,9 +1,7 @@
-import itertools
 import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from donorcast.operators.neighbours import approximate_neighbours, exact_neighbours
 from donorcast.operators.sampling import assign_folds, stratified_split

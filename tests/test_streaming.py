@@ -2,7 +2,6 @@ import os
 import tempfile
 
 import duckdb
-import pytest
 
 from donorcast.config import DEFAULT_PARAMS
 from donorcast.operators.curation import distinct_actions, latest_acts
