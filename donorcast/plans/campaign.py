@@ -3,15 +3,18 @@
 Stages, each written under one run folder and marked complete only after all
 its outputs are written:
 
-1. ``features``  - the both-cohort feature snapshot, partitioned by cohort.
-2. ``response``  - exact 80/20 split, oversampled training rows, 10-fold
-   cross-validated lasso path, coefficients at the one-standard-error penalty.
-3. ``amount``    - responders' 70/30 split by amount, cross-validated
-   elastic-net path on log amount, coefficients at the least-error penalty.
-4. ``holdout``   - hold-out errors of both models.
-5. ``scoring``   - probability, gift, expected revenue and decision per
+1. ``features``       - the both-cohort feature snapshot, partitioned by cohort.
+2. ``response_split`` - exact 80/20 split of the training cohort by outcome.
+3. ``oversample``     - training rows plus synthetic minority rows.
+4. ``response``       - 10-fold cross-validated lasso path, coefficients at
+   the one-standard-error penalty.
+5. ``amount_split``   - responders' exact 70/30 split by amount.
+6. ``amount``         - cross-validated elastic-net path on log amount,
+   coefficients at the least-error penalty.
+7. ``holdout``        - hold-out errors of both models.
+8. ``scoring``        - probability, gift, expected revenue and decision per
    contact of the scoring cohort.
-6. ``submission``- the (contact_id, solicit) list as tab-separated text.
+9. ``submission``     - the (contact_id, solicit) list as tab-separated text.
 
 Every random choice derives from one seed, so a run stopped anywhere and
 started again with the same seed and input resumes after the last completed
@@ -45,7 +48,10 @@ from .features import build_feature_snapshot
 from .scoring import SUBMISSION_SCHEMA
 
 HOLDOUT_COLUMNS = ["brier", "response_rows", "mse_log", "mse_amount", "mse_mixed", "amount_rows"]
-STAGES = ["features", "response", "amount", "holdout", "scoring", "submission"]
+STAGES = [
+    "features", "response_split", "oversample", "response", "amount_split", "amount",
+    "holdout", "scoring", "submission",
+]
 
 
 def coefficient_frame(spark: SparkSession, terms: list[str], coef: np.ndarray, lam: float) -> DataFrame:
@@ -138,7 +144,7 @@ class CampaignRun:
             df = df.where(F.col("calibration") == cohort)
         return df.select(*FEATURE_COLUMNS, F.col("calibration").cast("int"))
 
-    def response(self) -> str:
+    def response_split(self) -> str:
         p = self.params
 
         def build(path):
@@ -148,11 +154,25 @@ class CampaignRun:
                 p.response_train_share, p.seed, "response_split",
             )
             split.write.parquet(f"{path}/split")
-            split = self.spark.read.parquet(f"{path}/split")
-            train = calib.join(split.where("in_train").select("contact_id"), "contact_id")
+
+        return self._stage("response_split", build)
+
+    def oversample(self) -> str:
+        p = self.params
+
+        def build(path):
+            split = self.read("response_split", "split")
+            train = self.snapshot(1).join(split.where("in_train").select("contact_id"), "contact_id")
             over = smote(train, "contact_id", "will_donate", SMOTE_COLUMNS, p.smote_k, p.smote_dup_size, p.seed)
             over.write.parquet(f"{path}/oversampled")
-            over = self.spark.read.parquet(f"{path}/oversampled")
+
+        return self._stage("oversample", build)
+
+    def response(self) -> str:
+        p = self.params
+
+        def build(path):
+            over = self.read("oversample", "oversampled")
             design = complete_rows(response_design(over, ["contact_id", "copy"]), ["label", *RESPONSE_TERMS])
             n = design.count()
             k = effective_folds(n, p.n_folds)
@@ -173,7 +193,7 @@ class CampaignRun:
 
         return self._stage("response", build)
 
-    def amount(self) -> str:
+    def amount_split(self) -> str:
         p = self.params
 
         def build(path):
@@ -189,7 +209,15 @@ class CampaignRun:
                 p.amount_train_share, p.seed, "amount_split", unstratified_floor=unstratified,
             )
             split.write.parquet(f"{path}/split")
-            split = self.spark.read.parquet(f"{path}/split")
+
+        return self._stage("amount_split", build)
+
+    def amount(self) -> str:
+        p = self.params
+
+        def build(path):
+            responders = self.snapshot(1).where(F.col("final_amount") != 0)
+            split = self.read("amount_split", "split")
             train = responders.join(split.where("in_train").select("contact_id"), "contact_id")
             design = complete_rows(amount_design(train), ["log_amount", *AMOUNT_TERMS])
             rows = design.count()
@@ -221,14 +249,14 @@ class CampaignRun:
             response, amount = self.models()
             calib = self.snapshot(1)
             r_hold = calib.join(
-                self.read("response", "split").where(~F.col("in_train")).select("contact_id"), "contact_id"
+                self.read("response_split", "split").where(~F.col("in_train")).select("contact_id"), "contact_id"
             )
             prob = logistic(linear_predictor(response))
             b = brier(r_hold.select("will_donate", prob.alias("prob"))).select(
                 "brier", F.col("rows").alias("response_rows")
             )
             a_hold = calib.join(
-                self.read("amount", "split").where(~F.col("in_train")).select("contact_id"), "contact_id"
+                self.read("amount_split", "split").where(~F.col("in_train")).select("contact_id"), "contact_id"
             )
             a = amount_errors(
                 a_hold.select("final_amount", linear_predictor(amount).alias("p")), "final_amount", "p"

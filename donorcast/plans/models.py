@@ -38,21 +38,21 @@ def _calibration(spark: SparkSession, data_dir: str, params: CampaignParams) ->
 
 def response_split(spark: SparkSession, data_dir: str, params: CampaignParams = DEFAULT_PARAMS) -> DataFrame:
     """Exact stratified 80/20 split of the calibration cohort by will_donate."""
-    return CampaignRun(spark, data_dir, params).read("response", "split").select(
+    return CampaignRun(spark, data_dir, params).read("response_split", "split").select(
         "contact_id", "will_donate", "in_train"
     )
 
 
 def amount_split(spark: SparkSession, data_dir: str, params: CampaignParams = DEFAULT_PARAMS) -> DataFrame:
     """Exact 70/30 split of the responders, stratified by distinct amount."""
-    return CampaignRun(spark, data_dir, params).read("amount", "split").select(
+    return CampaignRun(spark, data_dir, params).read("amount_split", "split").select(
         "contact_id", F.col("final_amount").cast("double"), "in_train"
     )
 
 
 def smote_oversample(spark: SparkSession, data_dir: str, params: CampaignParams = DEFAULT_PARAMS) -> DataFrame:
     """Training rows plus one synthetic row per minority training row."""
-    return CampaignRun(spark, data_dir, params).read("response", "oversampled").select(
+    return CampaignRun(spark, data_dir, params).read("oversample", "oversampled").select(
         "contact_id", F.col("copy").cast("int"), *SMOTE_COLUMNS
     )
 

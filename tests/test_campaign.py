@@ -19,7 +19,7 @@ def test_restart_gives_same_rows(spark, small_dir):
     out = tempfile.mkdtemp(prefix="camp-")
     CampaignRun(spark, small_dir, PARAMS, out).run(until="amount")
     resumed = CampaignRun(spark, small_dir, PARAMS, out)
-    assert resumed.completed() == STAGES[:3]
+    assert resumed.completed() == STAGES[: STAGES.index("amount") + 1]
     resumed.run()
     assert resumed.completed() == STAGES
     assert _submission(whole) == _submission(resumed)
@@ -45,8 +45,8 @@ def test_run_laws(spark, small_dir):
     assert curve.where("is_1se").first()["lambda"] >= lam_min
     report = run.read("holdout", "report").first()
     assert 0 <= report["brier"] <= 1
-    split = run.read("response", "split")
-    over = run.read("response", "oversampled")
+    split = run.read("response_split", "split")
+    over = run.read("oversample", "oversampled")
     minority = split.where("in_train").groupBy("will_donate").count().orderBy("count").first()["count"]
     assert over.count() == split.where("in_train").count() + minority
 
