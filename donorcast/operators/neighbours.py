@@ -151,9 +151,9 @@ def exact_neighbours(points: DataFrame, key: str, columns: list[str], k: int, se
             [], "contact_id bigint, rank int, neighbour_id bigint, distance double"
         )
     pts = _prepared(points, key, columns)
-    # Sites are a deterministic function of the points, so a cached copy
-    # can always be recomputed; only orderings are pinned by checkpoints.
-    sites = _sites(pts, key, k).persist()
+    # Checkpoints cut the lineage of the intermediate site tables, so later
+    # steps plan against their real sizes and survive lost executors.
+    sites = _sites(pts, key, k).checkpoint(eager=True)
     d1, d2 = _directions(sites, dims, 0, seed)[:2]
     sites = sites.withColumn("p1", _project(d1)).withColumn("p2", _project(d2))
     reach = 2 * k
@@ -170,7 +170,7 @@ def exact_neighbours(points: DataFrame, key: str, columns: list[str], k: int, se
     bound = reached.groupBy("site").agg(F.min("d").alias("r"))
     sites_r = sites.join(bound, "site", "left").withColumn(
         "r", F.coalesce(F.col("r"), F.lit(float("inf")))
-    ).persist()
+    ).checkpoint(eager=True)
 
     # Step 3: multi-resolution grid band join over the two projections.
     stats = sites_r.where((F.col("r") > 0) & ~F.isnan("r")).agg(
@@ -247,7 +247,7 @@ def approximate_neighbours(
             [], "contact_id bigint, rank int, neighbour_id bigint, distance double"
         )
     pts = _prepared(points, key, columns)
-    sites = _sites(pts, key, k).persist()
+    sites = _sites(pts, key, k).checkpoint(eager=True)
     dirs = _directions(sites, dims, extra_directions, seed, principal)
     cand = None
     for i, d in enumerate(dirs):
