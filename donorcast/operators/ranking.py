@@ -62,7 +62,7 @@ def stratified_ranks(
     hash_col: str,
     key: str | list[str],
     name: str = "rank",
-    bucket_bits: int = 10,
+    bucket_bits: int = 14,
 ) -> DataFrame:
     """``df`` with ``name`` = 1-based rank within its stratum ordered by (hash, key).
 
