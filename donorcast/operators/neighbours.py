@@ -231,28 +231,53 @@ def exact_neighbours(points: DataFrame, key: str, columns: list[str], k: int, se
     return _per_point(pts, site_of, lists, key, k)
 
 
+def _window_candidates(proj: DataFrame, col: str, reach: int, buckets: int, thresholds: list[float]) -> DataFrame:
+    """(site, other) pairs of sites within ``reach`` places along ``col`` inside
+    its quantile bucket: a sliding window, so no global ordering is needed."""
+    edges = F.array(*[F.lit(float(t)) for t in thresholds]) if thresholds else None
+    bucket = F.size(F.filter(edges, lambda t: t < F.col(col))) if edges is not None else F.lit(0)
+    w = Window.partitionBy("_b").orderBy(col, "site").rowsBetween(-reach, reach)
+    near = proj.withColumn("_b", bucket).withColumn("_near", F.collect_list("site").over(w))
+    return (
+        near.select("site", F.explode("_near").alias("other"))
+        .where(F.col("other") != F.col("site"))
+    )
+
+
 def approximate_neighbours(
     points: DataFrame, key: str, columns: list[str], k: int, seed: int = 0,
     principal: int = 6, extra_directions: int = 4, reach: int | None = None,
+    sites_per_bucket: int = 4096,
 ) -> DataFrame:
     """Up to k near neighbours per point, from projection-order candidates only.
 
-    Candidates are the sites adjacent along the leading principal and a few
-    seeded random directions; their exact distances are ranked.  Work per
-    point is bounded by 2 x ``reach`` x directions, whatever the class size.
+    Candidates are the sites within ``reach`` places along each of the
+    leading principal and a few seeded random directions, taken by a sliding
+    window inside quantile buckets of each projection (about
+    ``sites_per_bucket`` sites per bucket, so no task sorts a whole class);
+    their exact distances are ranked.  Work per point is bounded by
+    2 x ``reach`` x directions, whatever the class size.
     """
     dims = len(columns)
     if k <= 0:
         return points.sparkSession.createDataFrame(
             [], "contact_id bigint, rank int, neighbour_id bigint, distance double"
         )
+    reach = reach or 8 * k
     pts = _prepared(points, key, columns)
     sites = _sites(pts, key, k).checkpoint(eager=True)
     dirs = _directions(sites, dims, extra_directions, seed, principal)
+    proj = sites.select("site", *[_project(d).alias(f"p{i}") for i, d in enumerate(dirs)])
+    n_sites = sites.count()
+    buckets = max(1, int(math.ceil(n_sites / sites_per_bucket)))
+    cuts: list[list[float]] = [[] for _ in dirs]
+    if buckets > 1:
+        probs = [j / buckets for j in range(1, buckets)]
+        row = proj.agg(*[F.percentile_approx(f"p{i}", probs, 10000).alias(f"q{i}") for i in range(len(dirs))]).first()
+        cuts = [sorted(set(row[f"q{i}"])) for i in range(len(dirs))]
     cand = None
-    for i, d in enumerate(dirs):
-        s = sites.withColumn(f"p{i}", _project(d))
-        c = _order_candidates(s, f"p{i}", reach or 8 * k)
+    for i in range(len(dirs)):
+        c = _window_candidates(proj, f"p{i}", reach, buckets, cuts[i])
         cand = c if cand is None else cand.unionByName(c)
     lists = _nearest_lists(cand.distinct(), sites.select("site", "x", "ids"), dims, k)
     return _per_point(pts, sites.select("x", "site"), lists, key, k)
