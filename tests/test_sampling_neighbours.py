@@ -90,10 +90,11 @@ def test_line_example(spark):
     assert got == {1: 2, 2: 1, 3: 2, 4: 3}
 
 
-def test_approximate_recall(spark):
+@pytest.mark.parametrize("per_bucket", [4096, 16])
+def test_approximate_recall(spark, per_bucket):
     pts = _points(5)
     df = spark.createDataFrame([(c, *x) for c, x in pts], "contact_id bigint, a double, b double, c double")
-    got = approximate_neighbours(df, "contact_id", ["a", "b", "c"], 5).collect()
+    got = approximate_neighbours(df, "contact_id", ["a", "b", "c"], 5, sites_per_bucket=per_bucket).collect()
     want = _brute(pts, 5)
     hits = total = 0
     found = {}
