@@ -7,11 +7,13 @@ search here works in three bounded steps:
 1. **Sites.**  Identical points are merged into one site carrying its
    multiplicity and its k + 1 smallest ids (a window top-k, which Spark limits
    on the map side).  A hot point shared by many rows is one site.
-2. **Bound.**  Sites are ordered along their two leading principal
-   directions; the 2k sites adjacent in each order are candidates.  Counting
-   multiplicities, the distance at which the candidates reach k points is an
-   upper bound ``r`` on the true k-th neighbour distance of every point of
-   the site.
+2. **Bound.**  Sites are projected on their two leading principal
+   directions; the 2k sites on each side in a sliding window along each
+   projection (inside quantile buckets, so no task sorts a whole class) are
+   candidates.  Counting multiplicities, the distance at which the
+   candidates reach k points is an upper bound ``r`` on the true k-th
+   neighbour distance of every point of the site; any k real points give a
+   valid bound, so the buckets cost no exactness.
 3. **Band join.**  Any true neighbour lies within ``r`` in every projection.
    Sites are indexed in square grid cells of the two projections at a few
    resolutions; each site looks up the at most 3 x 3 cells of the resolution
@@ -32,8 +34,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .ranking import ordered_positions
-
 _SLACK = 1e-9
 
 
@@ -91,16 +91,6 @@ def _project(direction: np.ndarray) -> Column:
     return total
 
 
-def _order_candidates(sites: DataFrame, proj: str, reach: int) -> DataFrame:
-    """(site, other) pairs of sites within ``reach`` places along ``proj``."""
-    placed = ordered_positions(sites.select("site", proj), [F.col(proj), F.col("site")], name="_pos")
-    offsets = [d for d in range(-reach, reach + 1) if d != 0]
-    probe = placed.select("site", F.explode(F.array(*[F.lit(d) for d in offsets])).alias("_d"), "_pos")
-    probe = probe.select("site", (F.col("_pos") + F.col("_d")).alias("_pos"))
-    target = placed.select(F.col("site").alias("other"), "_pos")
-    return probe.join(target, "_pos").select("site", "other")
-
-
 def _nearest_lists(pairs: DataFrame, sites: DataFrame, dims: int, k: int) -> DataFrame:
     """Per site, the k + 1 nearest (distance, id) entries over candidate sites.
 
@@ -143,7 +133,9 @@ def _prepared(points: DataFrame, key: str, columns: list[str]) -> DataFrame:
     )
 
 
-def exact_neighbours(points: DataFrame, key: str, columns: list[str], k: int, seed: int = 0) -> DataFrame:
+def exact_neighbours(
+    points: DataFrame, key: str, columns: list[str], k: int, seed: int = 0, sites_per_bucket: int = 4096
+) -> DataFrame:
     """contact_id, rank, neighbour_id, distance: the k nearest other points, exactly."""
     dims = len(columns)
     if k <= 0:
@@ -157,7 +149,9 @@ def exact_neighbours(points: DataFrame, key: str, columns: list[str], k: int, se
     d1, d2 = _directions(sites, dims, 0, seed)[:2]
     sites = sites.withColumn("p1", _project(d1)).withColumn("p2", _project(d2))
     reach = 2 * k
-    cand = _order_candidates(sites, "p1", reach).unionByName(_order_candidates(sites, "p2", reach)).distinct()
+    # Any k real points bound the k-th neighbour distance, so candidates may
+    # come from sliding windows inside quantile buckets of each projection.
+    cand = _bucket_window_candidates(sites.select("site", "p1", "p2"), ["p1", "p2"], reach, sites_per_bucket)
 
     # Step 2: bound r per site from the candidates, counting multiplicities.
     a = sites.select("site", F.struct("x").alias("a"))
@@ -244,6 +238,24 @@ def _window_candidates(proj: DataFrame, col: str, reach: int, buckets: int, thre
     )
 
 
+def _bucket_window_candidates(
+    proj: DataFrame, cols: list[str], reach: int, sites_per_bucket: int
+) -> DataFrame:
+    """Distinct (site, other) candidate pairs from sliding windows along each projection."""
+    n_sites = proj.count()
+    buckets = max(1, int(math.ceil(n_sites / sites_per_bucket)))
+    cuts: list[list[float]] = [[] for _ in cols]
+    if buckets > 1:
+        probs = [j / buckets for j in range(1, buckets)]
+        row = proj.agg(*[F.percentile_approx(c, probs, 10000).alias(f"_q{i}") for i, c in enumerate(cols)]).first()
+        cuts = [sorted(set(row[f"_q{i}"])) for i in range(len(cols))]
+    cand = None
+    for i, c in enumerate(cols):
+        part = _window_candidates(proj, c, reach, buckets, cuts[i])
+        cand = part if cand is None else cand.unionByName(part)
+    return cand.distinct()
+
+
 def approximate_neighbours(
     points: DataFrame, key: str, columns: list[str], k: int, seed: int = 0,
     principal: int = 6, extra_directions: int = 4, reach: int | None = None,
@@ -268,16 +280,6 @@ def approximate_neighbours(
     sites = _sites(pts, key, k).checkpoint(eager=True)
     dirs = _directions(sites, dims, extra_directions, seed, principal)
     proj = sites.select("site", *[_project(d).alias(f"p{i}") for i, d in enumerate(dirs)])
-    n_sites = sites.count()
-    buckets = max(1, int(math.ceil(n_sites / sites_per_bucket)))
-    cuts: list[list[float]] = [[] for _ in dirs]
-    if buckets > 1:
-        probs = [j / buckets for j in range(1, buckets)]
-        row = proj.agg(*[F.percentile_approx(f"p{i}", probs, 10000).alias(f"q{i}") for i in range(len(dirs))]).first()
-        cuts = [sorted(set(row[f"q{i}"])) for i in range(len(dirs))]
-    cand = None
-    for i in range(len(dirs)):
-        c = _window_candidates(proj, f"p{i}", reach, buckets, cuts[i])
-        cand = c if cand is None else cand.unionByName(c)
-    lists = _nearest_lists(cand.distinct(), sites.select("site", "x", "ids"), dims, k)
+    cand = _bucket_window_candidates(proj, [f"p{i}" for i in range(len(dirs))], reach, sites_per_bucket)
+    lists = _nearest_lists(cand, sites.select("site", "x", "ids"), dims, k)
     return _per_point(pts, sites.select("x", "site"), lists, key, k)

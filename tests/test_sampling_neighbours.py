@@ -67,11 +67,11 @@ def _points(seed):
     return pts
 
 
-@pytest.mark.parametrize("k", [1, 5])
-def test_exact_neighbours_match_brute_force(spark, k):
+@pytest.mark.parametrize("k,per_bucket", [(1, 4096), (5, 4096), (5, 8), (3, 2)])
+def test_exact_neighbours_match_brute_force(spark, k, per_bucket):
     pts = _points(3)
     df = spark.createDataFrame([(c, *x) for c, x in pts], "contact_id bigint, a double, b double, c double")
-    got = exact_neighbours(df, "contact_id", ["a", "b", "c"], k).collect()
+    got = exact_neighbours(df, "contact_id", ["a", "b", "c"], k, sites_per_bucket=per_bucket).collect()
     want = _brute(pts, k)
     by = {}
     for r in got:
