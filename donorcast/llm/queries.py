@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorcast.llm import language, packing, toxicity
+from donorcast.llm import language, mixing, packing, sharding, sketches, toxicity, warc
+from donorcast.sources.storage import workspace
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,3 +44,33 @@ def packed_documents(spark: SparkSession, folder: str, tokenizer_file: str | Non
     with open(path, encoding="utf-8") as f:
         pieces = packing.token_pieces(_table(spark, folder, "documents"), f.read())
     return packing.packed_sequences(pieces)
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents as a stream with tempered source weights; no source is read more than twice as often as another."""
+    docs = _table(spark, folder, "documents")
+    return mixing.mixture(docs, mixing.word_count(F.col("text")), max_repeats=2.0)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages written as WARC archives, normalised to one gzip member per record and read back by the index."""
+    base = f"{workspace(spark, 'warc', folder)}/{uuid.uuid4().hex}"
+    warc.write_archives(warc.page_records(_table(spark, folder, "pages")), f"{base}/streams")
+    warc.normalise(spark, f"{base}/streams", f"{base}/normalised")
+    return warc.read_records(spark, f"{base}/normalised").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents in 8 shards of equal row counts, ordered along language, source and size."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, folder, "documents").select(
+        "doc_id", "lang", "source", (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+    )
+    placed = sharding.hilbert_shards(docs, ["lang", "source", "size"], ["doc_id", "text_crc32", "size"], 8)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of a half-edited copy, with their likeness."""
+    return sketches.fingerprints_with_edits(_table(spark, folder, "documents"))
