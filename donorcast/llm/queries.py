@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorcast.llm import language, mixing, packing, sharding, sketches, toxicity, warc
+from donorcast.llm import language, minhash, mixing, packing, pii, sharding, sketches, toxicity, vectors, warc
 from donorcast.sources.storage import workspace
 
 
@@ -74,3 +74,28 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of a half-edited copy, with their likeness."""
     return sketches.fingerprints_with_edits(_table(spark, folder, "documents"))
+
+
+def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of three-word shingles overlap by 85 % or more."""
+    return minhash.near_duplicates(_table(spark, folder, "documents"), words=3, percent=85)
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more."""
+    return vectors.near_vectors(_table(spark, folder, "embeddings"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The spans of personal data in every document."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = pii.find_spans(docs, pii.train(docs))
+    base = list(pii.PATTERNS)
+    written = lambda kind: F.transform(kind, lambda s: F.concat_ws(":", F.lit(kind), s["start"], s["end"]))
+    sure = F.concat(*map(written, base))
+    return found.select(
+        "doc_id",
+        *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(F.array_join(sure, ","), 256).alias("base_sha256"),
+        F.array_join(F.concat(sure, written("secret")), ",").alias("spans"),
+    )
