@@ -32,8 +32,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The probability that each document is toxic, learnt from labelled documents that are not held out."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    labels = _table(spark, folder, "labels").select("doc_id", "toxic").where("toxic IS NOT NULL")
-    model = toxicity.train(docs.where(~_held_out()).join(labels, "doc_id"))
+    model = toxicity.train(docs, _table(spark, folder, "labels").where(~_held_out()))
     scored = docs.select("doc_id", _held_out().alias("held_out"), toxicity.toxicity(spark, model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 

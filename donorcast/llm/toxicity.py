@@ -15,6 +15,7 @@ documents; scoring covers every word of every text.
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
 from dataclasses import dataclass, field
 
@@ -139,18 +140,21 @@ def fit(texts: list[str], labels: list[int], dictionary_bytes: int = 16384) -> T
     return model
 
 
-def train(labelled: DataFrame, documents_per_label: int = 4000) -> ToxicityModel:
-    """Fit on up to ``documents_per_label`` rows ``(text, toxic)`` of each label, chosen by a hash.
+def train(docs: DataFrame, labels: DataFrame, documents_per_label: int = 4000) -> ToxicityModel:
+    """Fit on the texts of up to ``documents_per_label`` labels ``(doc_id, toxic)`` of each value.
 
-    Null texts count as empty and rows with another label than 0 or 1 are ignored.
+    The labels are chosen by a hash before they meet the documents, so that few
+    texts move.  Null texts count as empty; labels other than 0 and 1 and those
+    without a document are ignored.
     """
-    rows = labelled.select(F.coalesce("text", F.lit("")).alias("text"), "toxic")
-    samples = [
-        rows.where(F.col("toxic") == label).orderBy(F.xxhash64("text"), "text").limit(documents_per_label).collect()
-        for label in (0, 1)
+    some = [
+        labels.select("doc_id", "toxic").where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents_per_label)
+        for value in (0, 1)
     ]
-    pairs = [(r.text, int(r.toxic)) for part in samples for r in part]
-    return fit([t for t, _ in pairs], [y for _, y in pairs])
+    chosen = F.broadcast(some[0].unionByName(some[1]))  # two numbers for each of at most twice that many rows
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(chosen, "doc_id")
+    pairs = sorted((zlib.crc32(r.text.encode("utf-8", "replace")), r.text, int(r.toxic)) for r in rows.collect())
+    return fit([t for _, t, _ in pairs], [y for _, _, y in pairs])
 
 
 def toxicity(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
