@@ -3,9 +3,10 @@
 ``write_archives`` writes records as whole-file gzip streams, which many
 crawlers produce and which cannot be entered in the middle.  ``normalise``
 inflates each stream once, rewrites every record as a gzip member of its own and
-writes an index of members beside the archives.  ``read_records`` fetches members
-by the index.  Files go through Spark's data sources only, so any store that
-Spark reaches will do and a lost task is simply repeated.
+writes an index of members beside the archives.  ``read_records`` reads all of
+them, ``fetch_records`` only the places of the index that it is given.  Files go
+through Spark's data sources only, so any store that Spark reaches will do and a
+lost task is simply repeated.
 
 A normalised archive ends in one zero byte (the writer's line end), which gzip
 readers skip as padding.
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from donorcast.sources.storage import checkpoint_root
 
+BROADCAST_ROWS = 200_000  # digests of about 100 bytes each
 _BREAK = b"\r\n\r\n"
 _GZIP = 16 + zlib.MAX_WBITS
 _HEADERS = {"page_id": b"warc-page-id", "type": b"warc-type", "refers_to": b"warc-refers-to-page-id", "digest": b"warc-payload-digest", "length": b"warc-payload-length"}
@@ -37,10 +39,14 @@ def page_records(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
     never names a response unless all equal payloads lack one.  A null html is
     an empty payload.
     """
+    checkpoint_root(pages.sparkSession)
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     rows = pages.select("page_id", "url", payload.alias("payload"))
     rows = rows.withColumns({"size": F.octet_length("payload"), "digest": F.sha1("payload")})
-    shared = rows.where(F.col("size") >= least_bytes).groupBy("digest").agg(F.max("page_id").alias("original"))
+    shared = rows.where(F.col("size") >= least_bytes).groupBy("digest").agg(F.max("page_id").alias("original"), F.count(F.lit(1)).alias("n"))
+    shared = shared.where("n > 1").drop("n").checkpoint()
+    if shared.count() <= BROADCAST_ROWS:  # else the payloads have to move
+        shared = F.broadcast(shared)
     rows = rows.join(shared, "digest", "left")
     revisit = F.coalesce(~F.col("page_id").eqNullSafe(F.col("original")) & F.col("original").isNotNull(), F.lit(False))
     content = F.when(revisit, F.lit(b"")).otherwise(F.col("payload"))
@@ -154,38 +160,68 @@ def normalise(spark: SparkSession, source: str, target: str, archive_bytes: int
     index.withColumn("offset", before).select("archive", "offset", "length").write.parquet(f"{target}/index")
 
 
+def _parse(record: bytes, with_payload: bool) -> tuple:
+    head, _, block = record[: -len(_BREAK)].partition(_BREAK)
+    values = {k: (_header(head, name) or b"").decode() for k, name in _HEADERS.items()}
+    payload = block.partition(_BREAK)[2]
+    if values["type"] == "response":
+        known = len(payload), hashlib.sha1(payload).hexdigest()
+    else:
+        known = int(values["length"]), values["digest"].removeprefix("sha1:")
+    return (values["page_id"] or None, values["type"], values["refers_to"] or None, *known, *([payload] * with_payload))
+
+
+def _members(data: pa.Buffer) -> Iterator[bytes]:
+    """The inflated members of an archive, one after the other."""
+    at, step = 0, 1 << 16
+    while at < len(data) and data[at]:  # a zero byte is padding
+        member, parts = zlib.decompressobj(_GZIP), []
+        while not member.eof:
+            if at >= len(data):
+                raise ValueError("an archive ends within a member")
+            given = data[at : at + step]
+            parts.append(member.decompress(given))
+            at += len(given) - len(member.unused_data)
+        yield b"".join(parts)
+
+
+def _parsed(archives: DataFrame, with_payload: bool) -> DataFrame:
+    """Records of ``(content)``, or of ``(content, members)`` with the places to read."""
+    fields = "page_id string, record_type string, refers_to string, payload_bytes bigint, payload_digest string"
+    kinds = [pa.string(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.binary()][: 5 + with_payload]
+    names = ["page_id", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"]
+    schema = pa.schema(list(zip(names, kinds)))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                data = batch.column(0)[row].as_buffer()
+                if batch.num_columns == 1:
+                    records = _members(data)
+                else:
+                    places = batch.column(1)[row].as_py()
+                    records = (zlib.decompress(data[p["offset"] : p["offset"] + p["length"]], wbits=_GZIP) for p in places)
+                found = [_parse(record, with_payload) for record in records]
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found), schema)], schema=schema)
+
+    records = archives.mapInArrow(read, fields + ", payload binary" * with_payload)
+    return records.withColumns({c: F.col(c).cast("bigint") for c in ("page_id", "refers_to")})
+
+
 def read_records(spark: SparkSession, path: str, with_payload: bool = False) -> DataFrame:
-    """Fetch every member that the index under ``path`` lists.
+    """Read every record of the normalised archives under ``path``.
 
     Returns page_id, record_type, refers_to, payload_bytes and payload_digest
     (bare hexadecimal SHA-1) and, if asked for, the payload.  Length and digest
     are taken from the payload itself; a revisit, which has none, states those
     of the record that it refers to.
     """
-    members = spark.read.parquet(f"{path}/index").groupBy("archive").agg(F.collect_list(F.struct("offset", "length")).alias("members"))
+    return _parsed(spark.read.format("binaryFile").load(f"{path}/archives").select("content"), with_payload)
+
+
+def fetch_records(spark: SparkSession, path: str, places: DataFrame, with_payload: bool = True) -> DataFrame:
+    """Read only the records at ``places``, rows of the index: archive, offset and length."""
+    members = places.groupBy("archive").agg(F.collect_list(F.struct("offset", "length")).alias("members"))
     files = spark.read.format("binaryFile").load(f"{path}/archives").select("archive", "content")
-    fields = "page_id string, record_type string, refers_to string, payload_bytes bigint, payload_digest string"
-    kinds = [("page_id", pa.string()), ("record_type", pa.string()), ("refers_to", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string())]
-    schema = pa.schema(kinds + [("payload", pa.binary())] * with_payload)
-
-    def parse(record: bytes) -> tuple:
-        head, _, block = record[: -len(_BREAK)].partition(_BREAK)
-        values = {k: (_header(head, name) or b"").decode() for k, name in _HEADERS.items()}
-        payload = block.partition(_BREAK)[2]
-        if values["type"] == "response":
-            known = len(payload), hashlib.sha1(payload).hexdigest()
-        else:
-            known = int(values["length"]), values["digest"].removeprefix("sha1:")
-        return (values["page_id"] or None, values["type"], values["refers_to"] or None, *known, *([payload] * with_payload))
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content, places in zip(batch.column(0), batch.column(1)):
-                data, rows = content.as_buffer(), []
-                for place in places.as_py():
-                    rows.append(parse(zlib.decompress(data[place["offset"] : place["offset"] + place["length"]], wbits=_GZIP)))
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
-
-    records = files.join(members, "archive").select("content", "members").mapInArrow(fetch, fields + ", payload binary" * with_payload)
-    return records.withColumns({c: F.col(c).cast("bigint") for c in ("page_id", "refers_to")})
+    return _parsed(files.join(members, "archive").select("content", "members"), with_payload)
