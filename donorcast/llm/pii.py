@@ -71,8 +71,8 @@ def _luhn(digits: Column) -> Column:
 
 
 def _valid(kind: str, found: Column) -> Column:
-    if kind == "ip":
-        return F.forall(F.split(found, r"\."), lambda p: F.coalesce(F.regexp_replace(p, "^0+", "").cast("int") <= 255, F.regexp_replace(p, "^0+", "") == ""))
+    if kind == "ip":  # parts may be too long for a number
+        return F.forall(F.split(F.regexp_replace(found, r"(?<![0-9])0+", ""), r"\."), lambda p: (F.length(p) < 3) | (F.length(p) == 3) & (p <= "255"))
     size = F.length(_digits(found))
     if kind == "card":
         return size.between(13, 19) & F.when(size.between(13, 19), _luhn(_digits(found))).otherwise(False)
@@ -190,7 +190,11 @@ def redact(text: Column, kinds: list[str]) -> Column:
 
     Overlapping spans become one replacement, named after the first.
     """
-    tagged = F.array_sort(F.concat(*(F.transform(k, lambda s, k=k: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(f"[{k.upper()}]").alias("tag"))) for k in kinds)))
+    def tag(kind: str) -> Column:
+        name = F.lit(f"[{kind.upper()}]").alias("tag")
+        return F.transform(kind, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), name))
+
+    tagged = F.array_sort(F.concat(*map(tag, kinds)))
 
     def step(done: Column, span: Column) -> Column:
         between = F.substring(text, done["at"] + 1, span["start"] - done["at"])
