@@ -87,10 +87,13 @@ class CampaignRun:
     _cache: dict = field(default_factory=dict)
 
     def __post_init__(self):
+        # Every state of the inputs and parameters has a folder of its own, so no run reuses another's stages.
+        tag = source_fingerprint(self.spark, self.data_dir, ["contacts", "assignment2", "acts", "actions"])
+        digest = hashlib.sha1(f"{tag}|{self.params!r}".encode()).hexdigest()[:16]
         if self.out_dir is None:
-            tag = source_fingerprint(self.spark, self.data_dir, ["contacts", "assignment2", "acts", "actions"])
-            digest = hashlib.sha1(f"{tag}|{self.params!r}".encode()).hexdigest()[:16]
             self.out_dir = workspace(self.spark, "campaign_run", f"{self.data_dir}|{digest}")
+        else:
+            self.out_dir = f"{self.out_dir.rstrip('/')}/{digest}"
 
     # -- stage bookkeeping ----------------------------------------------------
 

@@ -19,7 +19,7 @@ from ..operators import quality as ops
 from ..operators.curation import distinct_actions, latest_acts, merge_actions, merge_acts
 from ..operators.features import HISTORY_FEATURES, feature_table
 from ..sources.schemas import ACTIONS, ACTS, TABLE_SCHEMAS
-from ..sources.storage import latest_version, publish_parquet, read_published, workspace
+from ..sources.storage import input_workspace, latest_version, publish_parquet, read_published, workspace
 from ..sources.tables import CampaignTables
 from .features import FEATURE_SNAPSHOT_SQL
 
@@ -140,7 +140,7 @@ def acts_version_merge(
 ) -> DataFrame:
     """Upsert the payment feed into the curated payments table (one row per id)."""
     t = CampaignTables.load(spark, data_dir)
-    base = out_dir or workspace(spark, "curated_acts", data_dir)
+    base = out_dir or input_workspace(spark, "curated_acts", data_dir, ["acts"])
     return merge_feed(spark, t.acts, base, "acts")
 
 
@@ -149,7 +149,7 @@ def actions_dedup_merge(
 ) -> DataFrame:
     """Insert new solicitation ids of the feed into the curated solicitations table."""
     t = CampaignTables.load(spark, data_dir)
-    base = out_dir or workspace(spark, "curated_actions", data_dir)
+    base = out_dir or input_workspace(spark, "curated_actions", data_dir, ["actions"])
     return merge_feed(spark, t.actions, base, "actions")
 
 

@@ -67,9 +67,16 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(jpath) if st.isDirectory())
 
 
+_last_stamp = 0
+
+
 def new_version(base: str) -> str:
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{time.time() % 1:.6f}"[1:]
-    return f"{base}/v-{stamp}-{uuid.uuid4().hex[:8]}"
+    """A folder name that sorts after all earlier ones of this process."""
+    global _last_stamp
+    _last_stamp = max(time.time_ns(), _last_stamp + 1)
+    seconds, rest = divmod(_last_stamp, 10**9)
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(seconds))
+    return f"{base}/v-{stamp}.{rest:09d}-{uuid.uuid4().hex[:8]}"
 
 
 def publish_parquet(
@@ -104,18 +111,30 @@ def read_published(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list:
+    """Files and folders that match a path pattern."""
+    fs, jpath, _ = _fs(spark, pattern)
+    return list(fs.globStatus(jpath) or [])
+
+
 def source_fingerprint(spark: SparkSession, folder: str, names: list[str]) -> str:
     """A digest of the input files (paths, sizes, modification times).
 
-    Jobs that keep intermediate results key them by this digest, so changed
-    inputs never reuse stale results.
+    A table ``acts`` is every file or folder named ``acts*.parquet``; folders
+    count with all files inside them.  Jobs that keep intermediate results key
+    them by this digest, so changed inputs never reuse stale results.
     """
     parts = []
     for name in names:
-        fs, jpath, _ = _fs(spark, f"{folder.rstrip('/')}/{name}.parquet")
-        if not fs.exists(jpath):
-            parts.append(f"{name}:missing")
-            continue
-        for st in fs.listStatus(jpath):
-            parts.append(f"{st.getPath()}:{st.getLen()}:{st.getModificationTime()}")
+        for top in matching_paths(spark, f"{folder.rstrip('/')}/{name}*.parquet"):
+            fs, jpath, _ = _fs(spark, top.getPath().toString())
+            files = fs.listFiles(jpath, True)
+            while files.hasNext():
+                st = files.next()
+                parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
     return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:16]
+
+
+def input_workspace(spark: SparkSession, job: str, folder: str, names: list[str]) -> str:
+    """A folder for a job that keeps state, one for each state of its input tables."""
+    return workspace(spark, job, f"{folder}|{source_fingerprint(spark, folder, names)}")

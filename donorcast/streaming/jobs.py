@@ -16,7 +16,8 @@ double-applying rows:
   touches, including the keys of payment versions the batch supersedes.
 
 ``*_stream_ingest``-style entry points take the folder holding the feed
-files; the feed of a table ``acts`` is every file named ``acts*.parquet``.
+files; the feed of a table ``acts`` is every file, or folder of part files,
+named ``acts*.parquet``.
 """
 
 from __future__ import annotations
@@ -30,20 +31,20 @@ from ..functions.columns import norm_code
 from ..operators.curation import merge_actions, merge_acts
 from ..operators.features import FEATURE_COLUMNS, feature_table
 from ..sources.schemas import ACTIONS, ACTS, MONEY_SUM, TABLE_SCHEMAS
-from ..sources.storage import workspace
+from ..sources.storage import input_workspace, matching_paths
 from ..sources.tables import CampaignTables, read_table
 from .tables import BatchVersionedTable
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The feed of ``table`` in ``folder`` as a stream, with the declared schema."""
-    reader = (
-        spark.readStream.schema(TABLE_SCHEMAS[table])
-        .option("pathGlobFilter", f"{table}*.parquet")
-    )
+    feed = f"{folder.rstrip('/')}/{table}*.parquet"
+    if not matching_paths(spark, feed):
+        raise FileNotFoundError(f"no feed matches {feed}")
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(feed)
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -72,7 +73,7 @@ def ingest_acts(
 
 def acts_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming upsert of the payment feed into the curated payments table."""
-    return ingest_acts(spark, data_dir, workspace(spark, "acts_stream_ingest", data_dir))
+    return ingest_acts(spark, data_dir, input_workspace(spark, "acts_stream_ingest", data_dir, ["acts"]))
 
 
 # -- solicitations: insert new ids ----------------------------------------------
@@ -89,7 +90,7 @@ def ingest_actions(
 
 def actions_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming de-duplicated append of the solicitation feed."""
-    return ingest_actions(spark, data_dir, workspace(spark, "actions_stream_ingest", data_dir))
+    return ingest_actions(spark, data_dir, input_workspace(spark, "actions_stream_ingest", data_dir, ["actions"]))
 
 
 # -- late rows ---------------------------------------------------------------------
@@ -136,7 +137,7 @@ def flag_late_rows(
 
 def late_rows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Side table of rows that reached the database more than 30 days late."""
-    return flag_late_rows(spark, data_dir, workspace(spark, "late_rows_stream", data_dir))
+    return flag_late_rows(spark, data_dir, input_workspace(spark, "late_rows_stream", data_dir, ["acts", "actions"]))
 
 
 # -- per-contact and per-day totals ------------------------------------------------
@@ -242,7 +243,7 @@ def stream_contact_giving(
 
 def contact_giving_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-contact giving totals kept current from the payment feed."""
-    return stream_contact_giving(spark, data_dir, workspace(spark, "contact_giving_stream", data_dir))
+    return stream_contact_giving(spark, data_dir, input_workspace(spark, "contact_giving_stream", data_dir, ["acts"]))
 
 
 def stream_daily_giving(
@@ -259,7 +260,7 @@ def stream_daily_giving(
 
 def daily_giving_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-day payment totals by type kept current from the payment feed."""
-    return stream_daily_giving(spark, data_dir, workspace(spark, "daily_giving_stream", data_dir))
+    return stream_daily_giving(spark, data_dir, input_workspace(spark, "daily_giving_stream", data_dir, ["acts"]))
 
 
 # -- the feature table ----------------------------------------------------------------
@@ -356,4 +357,4 @@ def stream_feature_snapshot(
 
 def feature_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The both-cohort feature table maintained from the two streaming feeds."""
-    return stream_feature_snapshot(spark, data_dir, data_dir, workspace(spark, "feature_snapshot_stream", data_dir))
+    return stream_feature_snapshot(spark, data_dir, data_dir, input_workspace(spark, "feature_snapshot_stream", data_dir, ["acts", "actions", "contacts", "assignment2"]))
