@@ -24,7 +24,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import norm_code
 
 
 def latest_acts(acts: DataFrame) -> DataFrame:
@@ -42,11 +41,6 @@ def distinct_actions(actions: DataFrame) -> DataFrame:
     return actions.dropDuplicates(["id"])
 
 
-def with_act_type(acts: DataFrame, column: str = "act_type") -> DataFrame:
-    """Adds the business reading of ``act_type_id``: trimmed, upper-cased."""
-    return acts.withColumn(column, norm_code("act_type_id"))
-
-
 def merge_acts(curated: DataFrame, batch: DataFrame) -> DataFrame:
     """Upsert a batch of payments into the curated table.
 

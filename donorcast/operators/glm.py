@@ -86,6 +86,7 @@ def _active_set(Q, c, b, l1, l2, free, tol=1e-12, max_iter=None):
     """
     d = len(c)
     max_iter = max_iter or 20 * d + 20
+    scale = max(1.0, float(np.max(np.abs(c))))
     b = np.where(free, b, 0.0).astype(float)
     unpen = free & (l1 == 0)
     act = free & ((b != 0.0) | unpen)
@@ -119,10 +120,15 @@ def _active_set(Q, c, b, l1, l2, free, tol=1e-12, max_iter=None):
         g = c - Q @ b
         viol = np.where(free & ~act, np.abs(g) - l1, -np.inf)
         j = int(np.argmax(viol))
-        if viol[j] <= tol * max(1.0, float(np.max(np.abs(c)))):
+        if viol[j] <= tol * scale:
             return b
         act[j] = True
         sgn[j] = np.sign(g[j])
+    # Rounding can make a coordinate enter and leave without end at the optimum itself.
+    g = c - Q @ b - l2 * b
+    off = np.where(b != 0.0, np.abs(g - l1 * np.sign(b)), np.maximum(np.abs(g) - l1, 0.0))
+    if np.max(np.where(free, off, 0.0)) > 1e-6 * scale:
+        raise RuntimeError(f"the quadratic sub-problem did not converge in {max_iter} steps")
     return b
 
 
@@ -296,12 +302,13 @@ def gaussian_path(
 # ----------------------------------------------------------------------------
 # Binomial: passes over the data.
 
-_PASS_SCHEMA = T.StructType([T.StructField("stats", T.ArrayType(T.DoubleType()))])
+_PASS_SCHEMA = T.StructType([T.StructField("block", T.IntegerType()), T.StructField("stats", T.ArrayType(T.DoubleType()))])
 _CHUNK = 1024
+_BLOCK = 64  # models whose sums travel together
 
 
 def _make_pass(terms, label, fold, shift, betas, model_folds):
-    """mapInPandas function: one partial-sum vector per task.
+    """mapInPandas function: one partial-sum vector per task and block of models.
 
     For each model m (trained on rows whose fold differs from
     ``model_folds[m]``; -1 means all rows): [loss, gradient (d), Hessian
@@ -333,7 +340,8 @@ def _make_pass(terms, label, fold, shift, betas, model_folds):
                 held = 1.0 - train
                 acc[:, -2] += (((y[:, None] - P) ** 2) * held).sum(axis=0)
                 acc[:, -1] += held.sum(axis=0)
-        yield pd.DataFrame({"stats": [acc.reshape(-1).tolist()]})
+        starts = range(0, M, _BLOCK)
+        yield pd.DataFrame({"block": range(len(starts)), "stats": [acc[at:at + _BLOCK].reshape(-1).tolist() for at in starts]})
 
     return run, size
 
@@ -341,8 +349,9 @@ def _make_pass(terms, label, fold, shift, betas, model_folds):
 def _binomial_pass(data, terms, label, fold, shift, betas, model_folds):
     run, size = _make_pass(terms, label, fold, shift, betas, model_folds)
     parts = data.mapInPandas(run, _PASS_SCHEMA)
-    total = parts.select(array_to_vector("stats").alias("v")).agg(Summarizer.sum(F.col("v")).alias("s")).first()
-    return np.asarray(total["s"].toArray()).reshape(len(betas), size)
+    # Summed per block of models, so that several tasks share the work.
+    sums = parts.select("block", array_to_vector("stats").alias("v")).groupBy("block").agg(Summarizer.sum(F.col("v")).alias("s"))
+    return np.concatenate([r["s"].toArray() for r in sorted(sums.collect(), key=lambda r: r["block"])]).reshape(len(betas), size)
 
 
 def binomial_path(
@@ -354,6 +363,8 @@ def binomial_path(
     All (fold, penalty) models advance together: each pass over the data
     evaluates every model that has not converged, so the number of passes is
     that of the slowest model (typically ten to twenty), not penalties x folds.
+    Raises RuntimeError, naming fold and penalty, if a model has not converged
+    after ``max_passes``.
     """
     data = data.select(*([fold] if fold else []), label, *terms)
     mo = moments(data, label, terms, fold)
@@ -438,7 +449,9 @@ def binomial_path(
                 break
             trial[pending] = 0.5 * (theta[todo[pending]] + trial[pending])
         if len(pending):
-            done[todo[pending]] = True
+            raise RuntimeError(f"no step improves the model of {_names(todo[pending[0]], model_folds, lam)}")
+    if not done.all():
+        raise RuntimeError(f"after {max_passes} passes, {_names(np.flatnonzero(~done)[0], model_folds, lam)} has not converged")
     theta = np.where(np.abs(theta) < _ZERO_SLOPE, np.where(penalised > 0, 0.0, theta), theta)
     coef = _to_original(theta, mean, sd, mo.shift, 0.0)
     coef[:, 1:] = np.where(active_t, coef[:, 1:], 0.0)
@@ -452,6 +465,11 @@ def binomial_path(
     )
 
 
+def _names(model: int, model_folds: np.ndarray, lam: np.ndarray) -> str:
+    fold = model_folds[model]
+    return f"{'all rows' if fold < 0 else f'fold {fold}'}, penalty {lam[model]:.6g}"
+
+
 def _place(theta: np.ndarray, ids: np.ndarray, values: np.ndarray) -> np.ndarray:
     out = theta.copy()
     out[ids] = values

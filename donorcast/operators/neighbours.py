@@ -7,21 +7,21 @@ search here works in three bounded steps:
 1. **Sites.**  Identical points are merged into one site carrying its
    multiplicity and its k + 1 smallest ids (a window top-k, which Spark limits
    on the map side).  A hot point shared by many rows is one site.
-2. **Bound.**  Sites are projected on their two leading principal
-   directions; the 2k sites on each side in a sliding window along each
-   projection (inside quantile buckets, so no task sorts a whole class) are
+2. **Bound.**  Sites are projected on their leading principal directions;
+   the 2k sites on each side in a sliding window along some of them are
    candidates.  Counting multiplicities, the distance at which the
    candidates reach k points is an upper bound ``r`` on the true k-th
-   neighbour distance of every point of the site; any k real points give a
-   valid bound, so the buckets cost no exactness.
+   neighbour distance of every point of the site.
 3. **Band join.**  Any true neighbour lies within ``r`` in every projection.
    Sites are indexed in square grid cells of the two projections at a few
    resolutions; each site looks up the at most 3 x 3 cells of the resolution
-   matching its own ``r``, the pairs are filtered by exact distance, and the
-   nearest ids are kept per site and then per point.
+   matching its own ``r``.  The join itself drops pairs that are further
+   apart than ``r`` in the space of all leading directions, so few pairs
+   beyond the true neighbours leave it.  Their exact distances are ranked,
+   and the nearest ids are kept per site and then per point.
 
-Only pairs inside a site's bounding box are ever formed.  The approximate
-search stops after step 2 with candidates from more projection orders.
+The approximate search stops after step 2 with candidates from more
+projection orders.
 Ties in distance are broken by neighbour id everywhere.
 """
 
@@ -31,10 +31,13 @@ import math
 import random
 
 import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SLACK = 1e-9
+_SLACK = 1e-9  # relative to a site's coordinates and bound
+_LEADING = 8  # principal directions that rule pairs out
+_ORDERED = 4  # of these, the ones along which candidates are taken
 
 
 def _distance(a: str, b: str, dims: int) -> Column:
@@ -134,7 +137,7 @@ def _prepared(points: DataFrame, key: str, columns: list[str]) -> DataFrame:
 
 
 def exact_neighbours(
-    points: DataFrame, key: str, columns: list[str], k: int, seed: int = 0, sites_per_bucket: int = 4096
+    points: DataFrame, key: str, columns: list[str], k: int, seed: int = 0, sites_per_bucket: int = 65_536
 ) -> DataFrame:
     """contact_id, rank, neighbour_id, distance: the k nearest other points, exactly."""
     dims = len(columns)
@@ -146,12 +149,16 @@ def exact_neighbours(
     # Checkpoints cut the lineage of the intermediate site tables, so later
     # steps plan against their real sizes and survive lost executors.
     sites = _sites(pts, key, k).checkpoint(eager=True)
-    d1, d2 = _directions(sites, dims, 0, seed)[:2]
-    sites = sites.withColumn("p1", _project(d1)).withColumn("p2", _project(d2))
-    reach = 2 * k
-    # Any k real points bound the k-th neighbour distance, so candidates may
-    # come from sliding windows inside quantile buckets of each projection.
-    cand = _bucket_window_candidates(sites.select("site", "p1", "p2"), ["p1", "p2"], reach, sites_per_bucket)
+    dirs = _directions(sites, dims, 0, seed, _LEADING)
+    leading = [_project(d) for d in dirs[: min(dims, _LEADING)]]
+    sites = sites.withColumns({
+        "p1": _project(dirs[0]), "p2": _project(dirs[1]), "lead": F.array(*leading),
+        "norm": F.sqrt(F.aggregate("x", F.lit(0.0), lambda total, v: total + v * v)),
+    })
+    # Any k real points bound the k-th neighbour distance.
+    lines = [f"l{i}" for i in range(min(len(leading), _ORDERED))]
+    along = sites.select("site", *[F.col("lead")[i].alias(line) for i, line in enumerate(lines)])
+    cand = _window_candidates(along, lines, 2 * k, sites_per_bucket)
 
     # Step 2: bound r per site from the candidates, counting multiplicities.
     a = sites.select("site", F.struct("x").alias("a"))
@@ -181,43 +188,43 @@ def exact_neighbours(
         rmax = stats["rmax"] if stats["rmax"] is not None else base
         if stats["unbounded"]:
             rmax = max(rmax, span)
-        top_level = max(0, int(math.ceil(math.log2(max(rmax * (1 + _SLACK) + _SLACK, base) / base))) + 1)
-        level_of = F.when(
-            F.col("r") == F.lit(float("inf")), F.lit(top_level)
-        ).otherwise(
-            F.greatest(F.lit(0), F.ceil(F.log2((F.col("r") * (1 + _SLACK) + _SLACK) / F.lit(base)))).cast("int")
+        top_level = max(0, int(math.ceil(math.log2(max(rmax, base) / base))) + 1)
+        unbounded = F.col("r") == F.lit(float("inf"))
+        within = F.col("r") + F.lit(_SLACK) * (F.col("r") + F.col("norm"))
+        level_of = F.when(unbounded, F.lit(top_level)).otherwise(
+            F.greatest(F.lit(0), F.ceil(F.log2(within / F.lit(base)))).cast("int")
         )
         width = F.lit(base) * F.pow(F.lit(2.0), F.col("level").cast("double"))
         queries = sites_r.where(F.col("r") > 0).withColumn("level", level_of).withColumn("_w", width)
-        reach_r = F.when(F.col("r") == F.lit(float("inf")), F.lit(span)).otherwise(
-            F.col("r") * (1 + _SLACK) + _SLACK
-        )
-        queries = queries.withColumn("_reach", reach_r)
+        queries = queries.withColumns({
+            "_reach": F.when(unbounded, F.lit(span * (1 + _SLACK))).otherwise(within),
+            "_limit": F.when(unbounded, F.col("r")).otherwise(within * within),
+        })
         lo_c1 = F.floor((F.col("p1") - F.col("_reach")) / F.col("_w"))
         hi_c1 = F.floor((F.col("p1") + F.col("_reach")) / F.col("_w"))
         lo_c2 = F.floor((F.col("p2") - F.col("_reach")) / F.col("_w"))
         hi_c2 = F.floor((F.col("p2") + F.col("_reach")) / F.col("_w"))
         probes = (
-            queries.select("site", "level", "p1", "p2", "_reach",
+            queries.select("site", "level", "lead", "_limit",
                            F.explode(F.sequence(lo_c1, hi_c1)).alias("c1"), lo_c2.alias("_l2"), hi_c2.alias("_h2"))
-            .select("site", "level", "p1", "p2", "_reach", "c1", F.explode(F.sequence("_l2", "_h2")).alias("c2"))
+            .select("site", "level", "lead", "_limit", "c1", F.explode(F.sequence("_l2", "_h2")).alias("c2"))
         )
         levels = [r["level"] for r in queries.select("level").distinct().collect()]
         index = sites_r.select(
-            F.col("site").alias("other"), F.col("p1").alias("q1"), F.col("p2").alias("q2"),
+            F.col("site").alias("other"), F.col("lead").alias("other_lead"), F.col("p1").alias("q1"), F.col("p2").alias("q2"),
             F.explode(F.array(*[F.lit(lv) for lv in levels])).alias("level"),
         ).withColumn("_w", width)
         index = index.select(
-            "other", "q1", "q2", "level",
+            "other", "other_lead", "level",
             F.floor(F.col("q1") / F.col("_w")).alias("c1"), F.floor(F.col("q2") / F.col("_w")).alias("c2"),
         )
+        apart = sum(
+            ((F.col("lead")[i] - F.col("other_lead")[i]) * (F.col("lead")[i] - F.col("other_lead")[i]) for i in range(len(leading))),
+            F.lit(0.0),
+        )
         pairs = (
             probes.join(index, ["level", "c1", "c2"])
-            .where(
-                (F.col("other") != F.col("site"))
-                & (F.abs(F.col("q1") - F.col("p1")) <= F.col("_reach"))
-                & (F.abs(F.col("q2") - F.col("p2")) <= F.col("_reach"))
-            )
+            .where((F.col("other") != F.col("site")) & (apart <= F.col("_limit")))
             .select("site", "other")
         )
     lists = _nearest_lists(pairs, sites_r.select("site", "x", "ids"), dims, k)
@@ -225,49 +232,47 @@ def exact_neighbours(
     return _per_point(pts, site_of, lists, key, k)
 
 
-def _window_candidates(proj: DataFrame, col: str, reach: int, buckets: int, thresholds: list[float]) -> DataFrame:
-    """(site, other) pairs of sites within ``reach`` places along ``col`` inside
-    its quantile bucket: a sliding window, so no global ordering is needed."""
-    edges = F.array(*[F.lit(float(t)) for t in thresholds]) if thresholds else None
-    bucket = F.size(F.filter(edges, lambda t: t < F.col(col))) if edges is not None else F.lit(0)
-    w = Window.partitionBy("_b").orderBy(col, "site").rowsBetween(-reach, reach)
-    near = proj.withColumn("_b", bucket).withColumn("_near", F.collect_list("site").over(w))
-    return (
-        near.select("site", F.explode("_near").alias("other"))
-        .where(F.col("other") != F.col("site"))
-    )
+def _window_candidates(proj: DataFrame, lines: list[str], reach: int, sites_per_bucket: int) -> DataFrame:
+    """Distinct pairs (site, other) at most ``reach`` places apart along any of the projections.
 
-
-def _bucket_window_candidates(
-    proj: DataFrame, cols: list[str], reach: int, sites_per_bucket: int
-) -> DataFrame:
-    """Distinct (site, other) candidate pairs from sliding windows along each projection."""
-    n_sites = proj.count()
-    buckets = max(1, int(math.ceil(n_sites / sites_per_bucket)))
-    cuts: list[list[float]] = [[] for _ in cols]
-    if buckets > 1:
-        probs = [j / buckets for j in range(1, buckets)]
-        row = proj.agg(*[F.percentile_approx(c, probs, 10000).alias(f"_q{i}") for i, c in enumerate(cols)]).first()
-        cuts = [sorted(set(row[f"_q{i}"])) for i in range(len(cols))]
-    cand = None
-    for i, c in enumerate(cols):
-        part = _window_candidates(proj, c, reach, buckets, cuts[i])
-        cand = part if cand is None else cand.unionByName(part)
-    return cand.distinct()
+    Each projection is cut into quantile buckets of about ``sites_per_bucket``
+    sites, so no task sorts a whole class.  The outermost ``reach`` sites of a
+    bucket also stand in the bucket beside it, so no pair is lost at an edge.
+    """
+    buckets = max(1, math.ceil(proj.count() / max(sites_per_bucket, 2 * reach)))
+    shares = [j / buckets for j in range(1, buckets)]
+    cuts = proj.agg(*[F.percentile_approx(c, shares, max(10_000, 20 * buckets)) for c in lines]).first() if shares else [[]] * len(lines)
+    splits = [[-math.inf, *(sorted(set(c or [])) or [0.0]), math.inf] for c in cuts]
+    cut = Bucketizer(inputCols=lines, outputCols=[f"_{c}" for c in lines], splitsArray=splits).transform(proj)
+    places = [
+        F.struct(F.lit(i).alias("line"), F.col(f"_{c}").cast("int").alias("bucket"), F.col(c).alias("at"))
+        for i, c in enumerate(lines)
+    ]
+    bucket = Window.partitionBy("line", "bucket")
+    order = bucket.orderBy("at", "site")
+    placed = cut.select("site", F.explode(F.array(*places)).alias("_p")).select("site", "_p.*")
+    placed = placed.withColumns({"_rank": F.row_number().over(order), "_size": F.count(F.lit(1)).over(bucket)})
+    stands = F.array_compact(F.array(
+        F.col("bucket"),
+        F.when(F.col("_rank") <= reach, F.col("bucket") - 1),
+        F.when(F.col("_rank") > F.col("_size") - reach, F.col("bucket") + 1),
+    ))
+    dealt = placed.select("site", "line", "at", F.col("bucket").alias("_own"), F.explode(stands).alias("bucket"))
+    near = dealt.withColumn("_near", F.collect_list("site").over(order.rowsBetween(-reach, reach)))
+    pairs = near.where(F.col("_own") == F.col("bucket")).select("site", F.explode("_near").alias("other"))
+    return pairs.where(F.col("other") != F.col("site")).distinct()
 
 
 def approximate_neighbours(
     points: DataFrame, key: str, columns: list[str], k: int, seed: int = 0,
     principal: int = 6, extra_directions: int = 4, reach: int | None = None,
-    sites_per_bucket: int = 4096,
+    sites_per_bucket: int = 65_536,
 ) -> DataFrame:
     """Up to k near neighbours per point, from projection-order candidates only.
 
     Candidates are the sites within ``reach`` places along each of the
-    leading principal and a few seeded random directions, taken by a sliding
-    window inside quantile buckets of each projection (about
-    ``sites_per_bucket`` sites per bucket, so no task sorts a whole class);
-    their exact distances are ranked.  Work per point is bounded by
+    leading principal and a few seeded random directions; their exact
+    distances are ranked.  Work per point is bounded by
     2 x ``reach`` x directions, whatever the class size.
     """
     dims = len(columns)
@@ -280,6 +285,6 @@ def approximate_neighbours(
     sites = _sites(pts, key, k).checkpoint(eager=True)
     dirs = _directions(sites, dims, extra_directions, seed, principal)
     proj = sites.select("site", *[_project(d).alias(f"p{i}") for i, d in enumerate(dirs)])
-    cand = _bucket_window_candidates(proj, [f"p{i}" for i in range(len(dirs))], reach, sites_per_bucket)
+    cand = _window_candidates(proj, [f"p{i}" for i in range(len(dirs))], reach, sites_per_bucket)
     lists = _nearest_lists(cand, sites.select("site", "x", "ids"), dims, k)
     return _per_point(pts, sites.select("x", "site"), lists, key, k)

@@ -63,9 +63,11 @@ def stratified_ranks(
     key: str | list[str],
     name: str = "rank",
     bucket_bits: int = 14,
+    size: str | None = None,
 ) -> DataFrame:
     """``df`` with ``name`` = 1-based rank within its stratum ordered by (hash, key).
 
+    ``size`` names a further column for the stratum's row count.
     ``hash_col`` must be a 64-bit hash of the key (uniform over its range);
     its top ``bucket_bits`` bits order the buckets.
     """
@@ -76,7 +78,8 @@ def stratified_ranks(
     counts = keyed.groupBy(*strata, "_bucket").agg(F.count(F.lit(1)).alias("_rows"))
     w_cum = Window.partitionBy(*strata).orderBy("_bucket")
     offsets = counts.select(
-        *strata, "_bucket", (F.sum("_rows").over(w_cum) - F.col("_rows")).alias("_offset")
+        *strata, "_bucket", (F.sum("_rows").over(w_cum) - F.col("_rows")).alias("_offset"),
+        *([F.sum("_rows").over(Window.partitionBy(*strata)).alias(size)] if size else []),
     )
     ties = [key] if isinstance(key, str) else list(key)
     w_row = Window.partitionBy(*strata, "_bucket").orderBy("_order", *ties)

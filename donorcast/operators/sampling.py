@@ -35,15 +35,9 @@ def stratified_split(
     h = seeded_hash(seed, salt, *keys)
     work = df.withColumn("_h", h).withColumn("_one", F.lit(0))
     groups = list(strata) if strata else ["_one"]
-    ranked = stratified_ranks(work, groups, "_h", keys, name="_rank")
-    sizes = ranked.groupBy(*groups).agg(F.count(F.lit(1)).alias("_m"))
+    ranked = stratified_ranks(work, groups, "_h", keys, name="_rank", size="_m")
     target = floor_share("_m", share) if (unstratified_floor and not strata) else exact_share("_m", share)
-    sizes = sizes.select(*groups, target.alias("_take"))
-    return (
-        ranked.join(sizes, groups)
-        .withColumn("in_train", F.col("_rank") <= F.col("_take"))
-        .drop("_h", "_one", "_rank", "_take")
-    )
+    return ranked.withColumn("in_train", F.col("_rank") <= target).drop("_h", "_one", "_rank", "_m")
 
 
 def assign_folds(df: DataFrame, key: list[str], n_folds: int, seed: int, salt: str = "fold") -> DataFrame:

@@ -13,6 +13,7 @@ silently scored.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -84,6 +85,21 @@ def score_contacts(
     )
 
 
+def odds_shift(before: DataFrame, after: DataFrame, label: str) -> float:
+    """log(odds of label 1 in ``before`` / odds in ``after``); 0 where a class is missing."""
+    def log_odds(rows: DataFrame) -> float | None:
+        ones, zeros = rows.agg(F.count_if(F.col(label) == 1), F.count_if(F.col(label) == 0)).first()
+        return math.log(ones / zeros) if ones and zeros else None
+
+    old, new = log_odds(before), log_odds(after)
+    return 0.0 if old is None or new is None else old - new
+
+
+def shifted_intercept(coefficients: Mapping[str, float], shift: float) -> dict[str, float]:
+    """The coefficients with ``shift`` added to the intercept."""
+    return {**coefficients, INTERCEPT: coefficients.get(INTERCEPT, 0.0) + shift}
+
+
 def brier(labelled: DataFrame, label: str = "will_donate", prob: str = "prob") -> DataFrame:
     """Mean squared error of probabilities over rows with a defined probability."""
     defined = F.col(prob).isNotNull() & ~F.isnan(F.col(prob))

@@ -21,9 +21,12 @@ from ..operators.design import (
 )
 from ..operators.features import feature_table
 from ..operators.neighbours import approximate_neighbours, exact_neighbours
-from ..operators.scoring import INTERCEPT, linear_predictor, logistic
+from ..operators.scoring import (
+    INTERCEPT, linear_predictor, logistic, odds_shift, profit_backtest, score_contacts, shifted_intercept,
+)
 from ..operators.smote import minority_class
 from ..sources.sinks import read_tsv
+from ..sources.storage import checkpoint_root
 from ..sources.tables import CampaignTables
 from .campaign import CampaignRun
 from .scoring import SUBMISSION_SCHEMA
@@ -58,7 +61,8 @@ def smote_oversample(spark: SparkSession, data_dir: str, params: CampaignParams
 
 
 def _minority_points(spark, data_dir, params):
-    calib = _calibration(spark, data_dir, params)
+    checkpoint_root(spark)
+    calib = _calibration(spark, data_dir, params).select("contact_id", *SMOTE_COLUMNS).checkpoint()
     value, size = minority_class(calib, "will_donate")
     return calib.where(F.col("will_donate") == value), max(0, min(params.smote_k, size - 1))
 
@@ -92,11 +96,13 @@ def amount_design_matrix(spark: SparkSession, data_dir: str, params: CampaignPar
 
 
 def _response_rows(spark, data_dir, params) -> DataFrame:
-    return complete_rows(response_design_matrix(spark, data_dir, params), RESPONSE_TERMS).cache()
+    checkpoint_root(spark)
+    return complete_rows(response_design_matrix(spark, data_dir, params), RESPONSE_TERMS).checkpoint()
 
 
 def _amount_rows(spark, data_dir, params) -> DataFrame:
-    return complete_rows(amount_design_matrix(spark, data_dir, params), ["log_amount", *AMOUNT_TERMS]).cache()
+    checkpoint_root(spark)
+    return complete_rows(amount_design_matrix(spark, data_dir, params), ["log_amount", *AMOUNT_TERMS]).checkpoint()
 
 
 def _grid_rows(spark, model: str, lambdas: np.ndarray) -> DataFrame:
@@ -209,6 +215,47 @@ def campaign_scoring(spark: SparkSession, data_dir: str, params: CampaignParams
     return CampaignRun(spark, data_dir, params).read("scoring", "decisions")
 
 
+def holdout_profit(spark: SparkSession, data_dir: str, params: CampaignParams = DEFAULT_PARAMS) -> DataFrame:
+    """What the trained models would have earned on contacts the response model never saw.
+
+    One row over the response hold-out: contacts solicited, their gifts, the
+    cost, the profit, and the profit of soliciting everyone.  Both with the
+    model as trained and, in the columns ending in ``_corrected``, with its
+    odds corrected for oversampling.
+    """
+    run = CampaignRun(spark, data_dir, params)
+    response, amount = run.models()
+    held = run.read("response_split", "split").where("NOT in_train").select("contact_id")
+    rows = run.snapshot(1).join(held, "contact_id")
+    corrected = shifted_intercept(response, _oversampling_shift(run))
+    plain, fair = (
+        profit_backtest(score_contacts(rows, model, amount, params.cost, ["final_amount"]), "final_amount", params.cost)
+        for model in (response, corrected)
+    )
+    fair = fair.drop("profit_all")
+    # Two one-row aggregates side by side.
+    return plain.join(fair.toDF(*(f"{c}_corrected" for c in fair.columns)))
+
+
+def _oversampling_shift(run: CampaignRun) -> float:
+    before = run.read("response_split", "split").where("in_train")
+    return odds_shift(before, run.read("oversample", "oversampled"), "will_donate")
+
+
+def corrected_scoring(spark: SparkSession, data_dir: str, params: CampaignParams = DEFAULT_PARAMS) -> DataFrame:
+    """Scores and decisions with the response odds corrected for oversampling.
+
+    The response model learns from rows in which givers are over-represented,
+    so it overstates everyone's odds by the same factor.  ``changed`` marks
+    contacts whose decision differs from that of the model as trained.
+    """
+    run = CampaignRun(spark, data_dir, params)
+    response, amount = run.models()
+    fair = score_contacts(run.snapshot(0), shifted_intercept(response, _oversampling_shift(run)), amount, params.cost)
+    trained = run.read("scoring", "decisions").select("contact_id", F.col("solicit").alias("_trained"))
+    return fair.join(trained, "contact_id").withColumn("changed", ~F.col("solicit").eqNullSafe(F.col("_trained"))).drop("_trained")
+
+
 def submission_export(spark: SparkSession, data_dir: str, params: CampaignParams = DEFAULT_PARAMS) -> DataFrame:
     """The delivered decision list, read back from its tab-separated file."""
     path = CampaignRun(spark, data_dir, params).submission()

@@ -21,7 +21,7 @@ from ..operators import scoring as ops
 from ..operators.features import feature_table
 from ..operators.ranking import ordered_positions
 from ..sources.sinks import export_predictions, read_tsv, write_tsv
-from ..sources.storage import new_version, workspace
+from ..sources.storage import checkpoint_root, new_version, workspace
 from ..sources.tables import CampaignTables
 from .features import FEATURE_TABLE_SQL_TEMPLATE
 
@@ -132,7 +132,9 @@ def profit_by_cost(spark: SparkSession, data_dir: str, params: CampaignParams =
 def score_decile_gains(spark: SparkSession, data_dir: str, params: CampaignParams = DEFAULT_PARAMS) -> DataFrame:
     """Responders and revenue per tenth of the calibration cohort ranked by score."""
     scored = _calibration_scores(spark, data_dir, params)
-    valid = scored.where(F.col("score").isNotNull() & ~F.isnan("score"))
+    checkpoint_root(spark)
+    # Stored once: the sort samples its input, and the count reads it again.
+    valid = scored.where(F.col("score").isNotNull() & ~F.isnan("score")).checkpoint()
     positioned = ordered_positions(valid, [F.col("score").desc(), F.col("contact_id").asc()])
     n = max(valid.count(), 1)
     decile = (F.expr(f"(10 * (position - 1)) div {n}") + 1).cast("int")

@@ -2,10 +2,9 @@
 
 ``snapshot_load`` copies the four tables into Parquet with the declared
 schemas.  Large tables are read in parallel slices of their numeric key
-(``partitionColumn`` with bounds from the source), and all four are read
-inside one session of the source so the copy is one consistent reading
-when the database offers snapshot isolation (``sessionInitStatement``).
-After writing, each table is counted back and compared with the source
+(``partitionColumn`` with bounds from the source).  Each slice has a
+connection of its own, so load from a source that does not change meanwhile
+(a replica or a snapshot).  After writing, each table is counted back and compared with the source
 count; a difference fails the job.
 """
 

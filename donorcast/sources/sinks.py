@@ -46,5 +46,7 @@ def export_predictions(df: DataFrame, base: str) -> dict[str, str]:
     parquet_path = f"{version}/parquet"
     csv_path = f"{version}/csv"
     df.write.mode("errorifexists").parquet(parquet_path)
-    df.write.mode("errorifexists").option("header", "true").csv(csv_path)
+    # The text copy comes from the stored rows, so the scores are computed once.
+    stored = df.sparkSession.read.parquet(parquet_path)
+    stored.write.mode("errorifexists").option("header", "true").csv(csv_path)
     return {"parquet": parquet_path, "csv": csv_path}
