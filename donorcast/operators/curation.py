@@ -13,10 +13,10 @@ Both shuffle once on the id.  Ids are near-unique, so the shuffle cannot be
 skewed by a hot contact; per-contact aggregation happens afterwards with
 map-side partial aggregation.
 
-``merge_acts`` and ``merge_actions`` apply a batch to an already curated
-table; they are the building blocks of the batch merge and streaming ingest
-jobs and obey the merge laws: re-merging a batch changes nothing, and any
-split of the feed into loaded_at-ordered batches gives the same table.
+``changed_acts`` and ``unseen_rows`` find what a batch changes in an already
+curated table.  The batch merge and streaming ingest jobs write only those
+rows: re-applying a batch changes nothing, and any split of the feed into
+batches gives the same table.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def latest_acts(acts: DataFrame) -> DataFrame:
     """One row per payment id: the version with the latest ``loaded_at``."""
     w = Window.partitionBy("id").orderBy(F.col("loaded_at").desc())
@@ -41,20 +40,17 @@ def distinct_actions(actions: DataFrame) -> DataFrame:
     return actions.dropDuplicates(["id"])
 
 
-def merge_acts(curated: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of payments into the curated table.
+def changed_acts(curated: DataFrame, batch: DataFrame) -> DataFrame:
+    """The payments of a batch that are new or replace the curated version of their id.
 
-    A batch row replaces the stored row of its id only when its
-    ``loaded_at`` is greater; copies and older versions change nothing.
-    The union is re-reduced to the latest version per id, which is exactly
-    the upsert, and is idempotent.
+    A version replaces the stored one only when its ``loaded_at`` is greater;
+    copies and older versions change nothing.
     """
-    return latest_acts(curated.unionByName(batch))
+    known = curated.select("id", F.col("loaded_at").alias("_known"))
+    fresh = latest_acts(batch).join(known, "id", "left")
+    return fresh.where(F.col("_known").isNull() | (F.col("loaded_at") > F.col("_known"))).drop("_known")
 
 
-def merge_actions(curated: DataFrame, batch: DataFrame) -> DataFrame:
-    """Insert only solicitation ids not yet in the curated table."""
-    new_rows = distinct_actions(batch).join(
-        curated.select("id"), on="id", how="left_anti"
-    )
-    return curated.unionByName(new_rows.select(*curated.columns))
+def unseen_rows(curated: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """One row for each key of a batch that the curated table lacks."""
+    return batch.dropDuplicates(keys).join(curated.select(*keys), keys, "left_anti")

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_PARAMS, CampaignParams
 from ..operators import approx as approx_ops
 from ..operators import quality as ops
-from ..operators.curation import distinct_actions, latest_acts, merge_actions, merge_acts
+from ..operators.curation import changed_acts, distinct_actions, latest_acts, unseen_rows
 from ..operators.features import HISTORY_FEATURES, feature_table
+from ..sources.changes import ChangeTable
 from ..sources.schemas import ACTIONS, ACTS, TABLE_SCHEMAS
-from ..sources.storage import input_workspace, latest_version, publish_parquet, read_published, workspace
+from ..sources.storage import input_workspace, publish_parquet, read_published, workspace
 from ..sources.tables import CampaignTables
 from .features import FEATURE_SNAPSHOT_SQL
 
@@ -122,17 +123,14 @@ def merge_feed(
     """Apply a feed batch to the curated table stored under ``base``.
 
     ``kind`` is ``acts`` (upsert by id, latest ``loaded_at`` wins) or
-    ``actions`` (insert ids not yet stored).  The merged table is published
-    as a new version; re-applying a batch yields the same table.
+    ``actions`` (insert ids not yet stored).  Only changed rows are written;
+    re-applying a batch changes nothing.
     """
-    schema = ACTS if kind == "acts" else ACTIONS
-    if latest_version(spark, base) is None:
-        curated = spark.createDataFrame([], schema)
-    else:
-        curated = read_published(spark, base)
-    merged = merge_acts(curated, batch) if kind == "acts" else merge_actions(curated, batch)
-    publish_parquet(merged, base)
-    return read_published(spark, base)
+    table = ChangeTable(spark, base, ACTS if kind == "acts" else ACTIONS, ["id"])
+    stored = table.read()
+    changed = changed_acts(stored, batch) if kind == "acts" else unseen_rows(stored, batch, ["id"])
+    table.write(changed, table.next_batch())
+    return table.read()
 
 
 def acts_version_merge(

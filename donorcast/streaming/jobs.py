@@ -5,15 +5,12 @@ job reads its feed with Structured Streaming, keeps its state in a checkpoint
 folder and can be stopped and restarted at any time without losing or
 double-applying rows:
 
-* ``ingest_actions`` and ``flag_late_rows`` are plain streaming queries:
-  streaming de-duplication (``dropDuplicates`` keeps seen keys in the state
-  store) into Spark's exactly-once Parquet file sink.
-* ``ingest_acts``, ``stream_contact_giving``, ``stream_daily_giving`` and
-  ``stream_feature_snapshot`` upsert with ``foreachBatch``: each micro-batch
-  is merged into the previous committed version of the table and written
-  as the version of that batch id, so a replayed batch is a no-op.  Derived
-  tables are recomputed only for the keys (contacts or days) the batch
-  touches, including the keys of payment versions the batch supersedes.
+* Every job applies its micro-batches with ``foreachBatch`` to a
+  ``ChangeTable``: a batch writes only the rows that it adds or replaces, a
+  replayed batch is a no-op, and seen keys are looked up in the table itself,
+  so no state grows in memory.
+* Derived tables are recomputed only for the keys (contacts or days) the
+  batch touches, including the keys of payment versions the batch supersedes.
 
 ``*_stream_ingest``-style entry points take the folder holding the feed
 files; the feed of a table ``acts`` is every file, or folder of part files,
@@ -22,18 +19,20 @@ named ``acts*.parquet``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..config import DEFAULT_PARAMS, CampaignParams
 from ..functions.columns import norm_code
-from ..operators.curation import merge_actions, merge_acts
+from ..operators.curation import changed_acts, unseen_rows
 from ..operators.features import FEATURE_COLUMNS, feature_table
+from ..sources.changes import ChangeTable
 from ..sources.schemas import ACTIONS, ACTS, MONEY_SUM, TABLE_SCHEMAS
 from ..sources.storage import input_workspace, matching_paths
 from ..sources.tables import CampaignTables, read_table
-from .tables import BatchVersionedTable
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -52,6 +51,17 @@ def _run(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def _append_unseen(stream: DataFrame, out_dir: str, name: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """Append the stream's rows to a table, each key once."""
+    table = ChangeTable(stream.sparkSession, f"{out_dir}/{name}", schema, keys)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        table.write(unseen_rows(table.read(before=batch_id), batch, keys), batch_id)
+
+    _run(stream.writeStream.foreachBatch(append), f"{out_dir}/_checkpoint")
+    return table.read()
+
+
 # -- payments: upsert by id ------------------------------------------------------
 
 
@@ -59,12 +69,10 @@ def ingest_acts(
     spark: SparkSession, feed_dir: str, out_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Keep the curated payments table current: one row per id, latest ``loaded_at``."""
-    curated = BatchVersionedTable(spark, f"{out_dir}/curated", ACTS)
+    curated = ChangeTable(spark, f"{out_dir}/curated", ACTS, ["id"])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if curated.has_batch(batch_id):
-            return
-        curated.write(merge_acts(curated.read(before=batch_id), batch), batch_id)
+        curated.write(changed_acts(curated.read(before=batch_id), batch), batch_id)
 
     stream = read_feed(spark, feed_dir, "acts", max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(upsert), f"{out_dir}/_checkpoint")
@@ -83,9 +91,7 @@ def ingest_actions(
     spark: SparkSession, feed_dir: str, out_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Append each new solicitation id once; copies are dropped however late."""
-    stream = read_feed(spark, feed_dir, "actions", max_files_per_trigger).dropDuplicates(["id"])
-    _run(stream.writeStream.format("parquet").option("path", f"{out_dir}/curated"), f"{out_dir}/_checkpoint")
-    return spark.read.schema(ACTIONS).parquet(f"{out_dir}/curated")
+    return _append_unseen(read_feed(spark, feed_dir, "actions", max_files_per_trigger), out_dir, "curated", ACTIONS, ["id"])
 
 
 def actions_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,13 +132,8 @@ def flag_late_rows(
     """Write payments and solicitations loaded more than ``threshold_days`` after their date."""
     acts = _lateness(read_feed(spark, feed_dir, "acts", max_files_per_trigger), "acts", "act_date")
     actions = _lateness(read_feed(spark, feed_dir, "actions", max_files_per_trigger), "actions", "action_date")
-    late = (
-        acts.unionByName(actions)
-        .where(F.col("lateness_days") > F.lit(threshold_days))
-        .dropDuplicates(["table_name", "id", "loaded_at"])
-    )
-    _run(late.writeStream.format("parquet").option("path", f"{out_dir}/late_rows"), f"{out_dir}/_checkpoint")
-    return spark.read.schema(LATE_SCHEMA).parquet(f"{out_dir}/late_rows")
+    late = acts.unionByName(actions).where(F.col("lateness_days") > F.lit(threshold_days))
+    return _append_unseen(late, out_dir, "late_rows", LATE_SCHEMA, ["table_name", "id", "loaded_at"])
 
 
 def late_rows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,12 +193,6 @@ def daily_giving(clean: DataFrame, params: CampaignParams = DEFAULT_PARAMS) -> D
     )
 
 
-def _refresh(store: BatchVersionedTable, batch_id: int, fresh: DataFrame, touched: DataFrame, keys: list[str]):
-    """Replace the rows of the touched keys in the previous version by ``fresh``."""
-    kept = store.read(before=batch_id).join(touched, keys, "left_anti")
-    store.write(kept.unionByName(fresh.select(*[f.name for f in store.schema.fields])), batch_id)
-
-
 def _stream_derived(
     spark: SparkSession, feed_dir: str, out_dir: str, schema: T.StructType, keys: list[str],
     with_keys, derive, max_files_per_trigger: int | None,
@@ -209,21 +204,21 @@ def _stream_derived(
     the keys of the batch rows and of the versions they replace are
     recomputed.
     """
-    curated = BatchVersionedTable(spark, f"{out_dir}/curated", ACTS)
-    derived = BatchVersionedTable(spark, f"{out_dir}/table", schema)
+    curated = ChangeTable(spark, f"{out_dir}/curated", ACTS, ["id"])
+    derived = ChangeTable(spark, f"{out_dir}/table", schema, keys)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if derived.has_batch(batch_id):
             return
         before = curated.read(before=batch_id)
-        curated.write(merge_acts(before, batch), batch_id)
-        merged = curated.read()
-        replaced = before.join(batch.select("id").distinct(), "id", "left_semi")
+        curated.write(changed_acts(before, batch), batch_id)
+        changed = curated.changes(batch_id)
+        replaced = before.join(changed.select("id"), "id", "left_semi")
         touched = (
-            with_keys(batch).select(*keys).unionByName(with_keys(replaced).select(*keys)).distinct()
+            with_keys(changed).select(*keys).unionByName(with_keys(replaced).select(*keys)).distinct()
         )
-        rows = with_keys(merged).join(touched, keys, "left_semi")
-        _refresh(derived, batch_id, derive(rows), touched, keys)
+        fresh = derive(with_keys(curated.read()).join(touched, keys, "left_semi"))
+        derived.write(fresh, batch_id, gone=touched.join(fresh.select(*keys), keys, "left_anti"))
 
     stream = read_feed(spark, feed_dir, "acts", max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(apply), f"{out_dir}/_checkpoint")
@@ -312,22 +307,20 @@ def stream_feature_snapshot(
     """
     contacts = read_table(spark, spine_dir, "contacts")
     assignment = read_table(spark, spine_dir, "assignment2")
-    acts_store = BatchVersionedTable(spark, f"{out_dir}/curated_acts", ACTS)
-    actions_store = BatchVersionedTable(spark, f"{out_dir}/curated_actions", ACTIONS)
-    table = BatchVersionedTable(spark, f"{out_dir}/features", FEATURE_SNAPSHOT_SCHEMA)
+    acts_store = ChangeTable(spark, f"{out_dir}/curated_acts", ACTS, ["id"])
+    actions_store = ChangeTable(spark, f"{out_dir}/curated_actions", ACTIONS, ["id"])
+    table = ChangeTable(spark, f"{out_dir}/features", FEATURE_SNAPSHOT_SCHEMA, ["contact_id"])
     acts_cols = [f.name for f in ACTS.fields]
     actions_cols = [f.name for f in ACTIONS.fields]
 
     def apply(events: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
             return
-        events = events.cache()
         acts_batch = events.where(F.col("kind") == "acts").select(*acts_cols)
         actions_batch = events.where(F.col("kind") == "actions").select(*actions_cols)
         acts_before = acts_store.read(before=batch_id)
-        actions_before = actions_store.read(before=batch_id)
-        acts_store.write(merge_acts(acts_before, acts_batch), batch_id)
-        actions_store.write(merge_actions(actions_before, actions_batch), batch_id)
+        acts_store.write(changed_acts(acts_before, acts_batch), batch_id)
+        actions_store.write(unseen_rows(actions_store.read(before=batch_id), actions_batch, ["id"]), batch_id)
         acts_now, actions_now = acts_store.read(), actions_store.read()
         first = table.read(before=batch_id).limit(1).count() == 0
         if first:
@@ -335,10 +328,10 @@ def stream_feature_snapshot(
             fresh = feature_table(tables, params, cohort=None, with_calibration=True)
             table.write(fresh, batch_id)
         else:
-            replaced = acts_before.join(acts_batch.select("id").distinct(), "id", "left_semi")
-            touched = (
-                events.select("contact_id").unionByName(replaced.select("contact_id")).distinct()
-            )
+            changed = acts_store.changes(batch_id)
+            replaced = acts_before.join(changed.select("id"), "id", "left_semi")
+            sources = [changed, replaced, actions_store.changes(batch_id)]
+            touched = reduce(DataFrame.unionByName, [rows.select("contact_id") for rows in sources]).distinct()
             tables = CampaignTables(
                 contacts,
                 assignment.join(touched, "contact_id", "left_semi"),
@@ -346,8 +339,7 @@ def stream_feature_snapshot(
                 actions_now.join(touched, "contact_id", "left_semi"),
             )
             fresh = feature_table(tables, params, cohort=None, with_calibration=True)
-            _refresh(table, batch_id, fresh, touched, ["contact_id"])
-        events.unpersist()
+            table.write(fresh, batch_id)
 
     acts = _as_events(read_feed(spark, feed_dir, "acts", max_files_per_trigger), "acts")
     actions = _as_events(read_feed(spark, feed_dir, "actions", max_files_per_trigger), "actions")

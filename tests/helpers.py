@@ -64,7 +64,7 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, key: list[str], rel: floa
                     assert math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol), (name, rg, re_)
             else:
                 if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
-                    a, b = str(a)[:10], str(b)[:10]
+                    a, b = (pd.Timestamp(v).tz_localize(None) for v in (a, b))
                 assert a == b, (name, rg, re_)
 
 

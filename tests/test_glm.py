@@ -129,3 +129,37 @@ def test_response_fit_on_campaign_rows_is_optimal(spark, small_dir):
     assert abs((p - y).mean()) < 1e-6
     # Every term's gradient stays within the penalty (equality holds on the active terms).
     assert np.all(np.abs(grad[ok]) <= lam * (1 + 1e-4) + 1e-7)
+
+
+def test_missing_convergence_is_an_error(spark):
+    df = spark.createDataFrame(_data(3))
+    lams = glm.lambda_sequence(glm.lambda_max(df, "y", TERMS, 1.0), 3, 1e-2)
+    with pytest.raises(RuntimeError, match="all rows, penalty"):
+        glm.binomial_path(df, "y", TERMS, lams, 1.0, max_passes=1)
+
+
+def test_amount_jobs_on_campaign_rows_are_optimal(spark, small_dir):
+    """Optimality of every step of the amount path, and of the fit at a fixed penalty, on real rows."""
+    from donorcast.operators.design import AMOUNT_TERMS, complete_rows
+    from donorcast.plans import models
+
+    rows = complete_rows(models.amount_design_matrix(spark, small_dir), ["log_amount", *AMOUNT_TERMS]).toPandas()
+    rows = rows.sort_values("contact_id")
+    X, y, alpha = rows[AMOUNT_TERMS].to_numpy(float), rows["log_amount"].to_numpy(float), 0.6
+    mu, sd, ok = _std(X)
+    Z = ((X - mu) / np.where(ok, sd, 1.0))[:, ok]
+
+    def check(pred, slopes, lam):
+        grad = Z.T @ (y - pred) / len(y) - lam * (1 - alpha) * slopes
+        assert np.all(np.abs(grad) <= lam * alpha + 1e-7)
+        assert np.allclose(grad[slopes != 0], lam * alpha * np.sign(slopes[slopes != 0]), atol=1e-7)
+
+    path = models.amount_coefficient_path(spark, small_dir).toPandas()
+    for step, part in path.groupby("step"):
+        coef = part.set_index("term")["coefficient"]
+        slopes = coef[AMOUNT_TERMS].to_numpy()
+        check(coef["intercept"] + X @ slopes, (slopes * sd)[ok], part["lambda"].iloc[0])
+    fit = models.amount_fit_at_lambda(spark, small_dir).toPandas().sort_values("contact_id")["pred_log_amount"].to_numpy()
+    lam = 0.05 * max(abs(Z.T @ (y - y.mean())) / len(y)) / alpha
+    slopes = np.linalg.lstsq(Z, fit - fit.mean(), rcond=None)[0]
+    check(fit, np.where(np.abs(slopes) < 1e-9, 0.0, slopes), lam)

@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from donorcast.operators.neighbours import approximate_neighbours, exact_neighbours
+from donorcast.operators.neighbours import _window_candidates, approximate_neighbours, exact_neighbours
 from donorcast.operators.sampling import assign_folds, stratified_split
 from donorcast.operators.smote import smote
 
@@ -96,22 +96,28 @@ def test_approximate_recall(spark, per_bucket):
     df = spark.createDataFrame([(c, *x) for c, x in pts], "contact_id bigint, a double, b double, c double")
     got = approximate_neighbours(df, "contact_id", ["a", "b", "c"], 5, sites_per_bucket=per_bucket).collect()
     want = _brute(pts, 5)
-    hits = total = 0
-    found = {}
-    for r in got:
-        found.setdefault(r["contact_id"], set()).add(r["neighbour_id"])
-    for cid, lst in want.items():
-        kth = lst[-1][0]
-        for d, n in lst:
-            total += 1
-            # Any neighbour at the same distance counts as a match.
-            ties = {o for dd, o in _brute(pts, len(pts))[cid] if abs(dd - d) < 1e-12}
-            hits += bool(found.get(cid, set()) & (ties | {n}))
-    assert hits / total >= 0.9
+    # Neighbours no further than the true fifth count, so ties may swap but not stand in for others.
+    hits = sum(r["distance"] <= want[r["contact_id"]][-1][0] + 1e-9 for r in got)
+    assert len({(r["contact_id"], r["neighbour_id"]) for r in got}) == len(got)
+    assert hits / (5 * len(pts)) >= 0.9
+
+
+def test_approximate_recall_on_campaign_rows(spark, mid_dir):
+    from donorcast.plans import models
+
+    exact = models.minority_neighbours(spark, mid_dir)
+    near = models.approx_minority_neighbours(spark, mid_dir)
+    assert near.join(exact, ["contact_id", "neighbour_id"]).count() >= 0.9 * exact.count()
+
+
+def test_no_neighbour_is_lost_between_buckets(spark):
+    df = spark.createDataFrame([(i, float(i)) for i in range(200)], "site bigint, p double")
+    got = {tuple(r) for r in _window_candidates(df, ["p"], 3, 10).collect()}
+    assert got == {(i, j) for i in range(200) for j in range(200) if 0 < abs(i - j) <= 3}
 
 
 def test_smote_laws(spark):
-    rows = [(i, 1, float(i), 0.0) for i in [0, 1, 3, 7]] + [(100 + i, 0, float(i), 1.0) for i in range(20)]
+    rows = [(i, 1, float(i), 10.0 * i) for i in [0, 1, 3, 7]] + [(100 + i, 0, float(i), 1.0) for i in range(20)]
     df = spark.createDataFrame(rows, "contact_id bigint, will_donate int, x double, y double")
     out = smote(df, "contact_id", "will_donate", ["will_donate", "x", "y"], 1, 1, 11)
     assert out.count() == 28
@@ -121,3 +127,4 @@ def test_smote_laws(spark):
     for r in out.where("copy = 1").collect():
         lo, hi = sorted([pos[r["contact_id"]], pos[nb[r["contact_id"]]]])
         assert lo - 1e-12 <= r["x"] <= hi + 1e-12
+        assert r["y"] == pytest.approx(10 * r["x"])  # all columns move by the same share

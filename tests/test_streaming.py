@@ -8,7 +8,20 @@ from donorcast.operators.curation import distinct_actions, latest_acts
 from donorcast.operators.features import feature_table
 from donorcast.sources.tables import CampaignTables, read_table
 from donorcast.streaming import jobs
-from helpers import assert_same_rows
+from helpers import assert_same_rows, compare_sql
+
+_LATEST = "(SELECT * FROM acts QUALIFY row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC) = 1)"
+CONTACT_GIVING_SQL = f"""
+SELECT contact_id, count(*) AS acts,
+       count(*) FILTER (WHERE upper(trim(act_type_id)) = 'DO' AND amount IS NOT NULL) AS gifts,
+       sum(amount) FILTER (WHERE upper(trim(act_type_id)) = 'DO') AS gift_total, max(act_date) AS last_act_date
+FROM {_LATEST} GROUP BY contact_id
+"""
+DAILY_GIVING_SQL = f"""
+SELECT act_date, CASE WHEN upper(trim(act_type_id)) IN ('DO', 'PA') THEN upper(trim(act_type_id)) ELSE 'OTHER' END AS act_type,
+       count(*) AS acts, sum(amount) AS total_amount, count(DISTINCT contact_id) AS contacts
+FROM {_LATEST} GROUP BY 1, 2
+"""
 
 
 def _landing(src: str, parts: int, upto: int | None = None, into: str | None = None) -> str:
@@ -28,8 +41,6 @@ def _landing(src: str, parts: int, upto: int | None = None, into: str | None = N
     return out
 
 
-
-
 def _expected_acts(spark, src):
     return latest_acts(read_table(spark, src, "acts")).toPandas()
 
@@ -54,12 +65,11 @@ def test_actions_ingest_matches_dedup(spark, odd_dir):
 
 
 def test_contact_and_daily_totals(spark, odd_dir):
-    clean = latest_acts(read_table(spark, odd_dir, "acts"))
     feed = _landing(odd_dir, 3)
     got = jobs.stream_contact_giving(spark, feed, tempfile.mkdtemp(prefix="stream-"), max_files_per_trigger=1)
-    assert_same_rows(got, jobs.contact_giving(clean).toPandas(), ["contact_id"])
+    compare_sql(got, odd_dir, CONTACT_GIVING_SQL, ["contact_id"])
     got = jobs.stream_daily_giving(spark, feed, tempfile.mkdtemp(prefix="stream-"), max_files_per_trigger=1)
-    assert_same_rows(got, jobs.daily_giving(clean).toPandas(), ["act_date", "act_type"])
+    compare_sql(got, odd_dir, DAILY_GIVING_SQL, ["act_date", "act_type"])
 
 
 def test_late_rows(spark, odd_dir):
@@ -80,7 +90,7 @@ def test_late_rows(spark, odd_dir):
         ) WHERE lateness_days > 30
         """
     ).df()
-    assert got.count() == len(want)
+    assert_same_rows(got, want, ["table_name", "id", "loaded_at"])
 
 
 def test_feature_snapshot_stream_equals_batch(spark, odd_dir):
