@@ -87,5 +87,9 @@ def test_holdout_profit_and_corrected_decisions(spark, small_dir):
     assert report.solicited_corrected <= report.solicited <= len(gifts)
     fair = models.corrected_scoring(spark, small_dir, PARAMS).toPandas().set_index("contact_id")
     trained = models.campaign_scoring(spark, small_dir, PARAMS).toPandas().set_index("contact_id").loc[fair.index]
-    assert (fair.prob < trained.prob).all()
+    assert (fair.prob.isna() == trained.prob.isna()).all()
+    scored = trained.prob.notna()  # an undefined term leaves a contact without a score
+    assert not fair.changed[~scored].any()
+    fair, trained = fair[scored], trained[scored]
+    assert len(fair) and ((fair.prob < trained.prob) | (trained.prob == 1.0)).all()  # near-certain givers round to 1
     assert (fair.changed == (fair.solicit != trained.solicit)).all()
