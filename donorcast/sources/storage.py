@@ -137,4 +137,4 @@ def source_fingerprint(spark: SparkSession, folder: str, names: list[str]) -> st
 
 def input_workspace(spark: SparkSession, job: str, folder: str, names: list[str]) -> str:
     """A folder for a job that keeps state, one for each state of its input tables."""
-    return workspace(spark, job, f"{folder}|{source_fingerprint(spark, folder, names)}")
+    return workspace(spark, f"{job}_changes", f"{folder}|{source_fingerprint(spark, folder, names)}")
