@@ -79,33 +79,49 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.features(text) @ self.weights, -30, 30))))
 
 
-def _word_counts(texts: list[str]) -> Counter:
-    """In how many texts each word occurs."""
+def _words(text: str) -> set[bytes]:
+    return {w.strip(_EDGES) for w in text.lower().encode("utf-8", "replace").split()}
+
+
+def _beginnings(texts: list[str]) -> Counter:
+    """In how many texts a word starts with these 3 to 14 bytes."""
     counts: Counter = Counter()
     for text in texts:
-        counts.update({w.strip(_EDGES) for w in text.lower().encode("utf-8", "replace").split()})
+        counts.update({w[:k] for w in _words(text) for k in range(3, min(len(w), 14) + 1)})
     return counts
 
 
-def toxic_fragments(toxic: Counter, ordinary: Counter, n_toxic: int, n_ordinary: int, size: int) -> bytes:
-    """Word beginnings over-represented in toxic text, the strongest evidence last (nearest)."""
-    def beginnings(words: Counter) -> Counter:
-        out: Counter = Counter()
-        for word, n in words.items():
-            for k in range(3, min(len(word), 14) + 1):
-                out[word[:k]] += n
-        return out
+def _evidence(seen: float, expected: float) -> float:
+    """The log likelihood ratio of a count against the one expected; 0 if it is not above that."""
+    return seen * math.log(seen / expected) - (seen - expected) if seen > expected else 0.0
+
 
-    here, there = beginnings(toxic), beginnings(ordinary)
+def toxic_fragments(toxic: list[str], ordinary: list[str], size: int) -> bytes:
+    """Word beginnings over-represented in toxic texts, the strongest evidence last (nearest).
+
+    A beginning must be at least twice as frequent in toxic texts, beyond what
+    chance gives among all those looked at.  Longer forms of a chosen beginning
+    must add as much evidence again.
+    """
+    here, there = _beginnings(toxic), _beginnings(ordinary)
+    chance = math.log(len(here) + 1)
     evidence = {}
     for part, n in here.items():
-        expected = (there[part] + 0.5) * n_toxic / max(n_ordinary, 1)
-        if n >= 3 and n > 8 * expected:
-            evidence[part] = n * math.log(n / expected) - (n - expected)
-    for part in list(evidence):  # a beginning nearly always continued in one way says nothing more
-        if part[:-1] in evidence and here[part] >= 0.95 * here[part[:-1]]:
-            evidence[part[:-1]] = 0.0
-    best = sorted((part for part, e in evidence.items() if e > 3), key=lambda p: (evidence[p], p))
+        expected = (there[part] + 0.5) * len(toxic) / max(len(ordinary), 1)
+        if n > 2 * expected and _evidence(n, expected) > chance:
+            evidence[part] = _evidence(n, expected)
+    for part in sorted(evidence, key=len, reverse=True):  # one nearly always continued in the same way says nothing more
+        if here[part] >= 0.95 * here[part[:-1]]:
+            evidence.pop(part[:-1], None)
+    chosen: dict[bytes, float] = {}
+    for part in sorted(evidence, key=len):
+        shorter = next((part[:k] for k in range(len(part) - 1, 2, -1) if part[:k] in chosen), None)
+        if shorter:
+            share = here[shorter] / (here[shorter] + there[shorter])
+            if _evidence(here[part], (here[part] + there[part]) * share) <= chance:
+                continue
+        chosen[part] = evidence[part]
+    best = sorted(chosen, key=lambda part: (chosen[part], part))
     return b"".join(b" " + part for part in best)[-size:] + b" "
 
 
@@ -126,10 +142,10 @@ def fit(texts: list[str], labels: list[int], dictionary_bytes: int = 16384) -> T
     held = [k % 4 == 3 for k in range(len(texts))]
     toxic = [t for t, y, h in zip(texts, labels, held) if y == 1 and not h]
     plain = [t for t, y, h in zip(texts, labels, held) if y == 0 and not h]
-    words = _word_counts(plain)
+    words = Counter(w for text in plain for w in _words(text))
     common = [w for w, _ in sorted(words.items(), key=lambda x: (-x[1], x[0]))[:20000]][::-1]
     ordinary = (b" " + b" ".join(common) + b" ")[-dictionary_bytes:].rjust(_TAIL)
-    fragments = toxic_fragments(_word_counts(toxic), words, len(toxic), len(plain), dictionary_bytes)
+    fragments = toxic_fragments(toxic, plain, dictionary_bytes)
     model = ToxicityModel(ordinary, fragments)
     rows = [(model.features(t), y) for t, y, h in zip(texts, labels, held) if h]
     if {y for _, y in rows} == {0, 1}:
