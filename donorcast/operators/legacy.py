@@ -36,7 +36,7 @@ LEGACY_COLUMNS = [
     "conversion_rate", "pa_doner", "time_todonate_ratio", "consistency", "max_do_donation",
     "max_overall_donation", "avg_overall_amount", "max_summer_donation", "avg_summer_donations",
     "num_summer_donations", "may_june_conversion", "is_female", "is_male", "is_gender_unkown",
-    "is_couple", "donated_june16", "donated_june17",
+    "is_couple", "donated_june16", "donated_june17", "calibration",
 ]
 
 
@@ -56,7 +56,8 @@ def _div(num: Column, den: Column, scale: int) -> Column:
     return F.round(q, scale)
 
 
-def legacy_feature_table(tables: CampaignTables, params: CampaignParams, cohort: int | None = 1) -> DataFrame:
+def legacy_feature_table(tables: CampaignTables, params: CampaignParams, cohort: int | None = None) -> DataFrame:
+    """One row per target of a cohort, or of both, with ``LEGACY_COLUMNS``."""
     acts = tables.acts
     gift = _code("act_type_id") == F.lit(params.gift_type)
     recurring = _code("act_type_id") == F.lit(params.recurring_type)
@@ -109,6 +110,7 @@ def legacy_feature_table(tables: CampaignTables, params: CampaignParams, cohort:
         return F.coalesce(c.cast("double"), F.lit(0.0))
 
     out = {
+        "calibration": F.col("calibration").cast("int"),
         "final_amount": z(F.col("amount")),
         "will_donate": F.coalesce(F.col("donation"), F.lit(0)).cast("int"),
         "years_since_latest_donation": z(latest),

@@ -3,8 +3,8 @@
 Rule checks flag every raw row with the rules it fails (an array of rule
 names, exploded into one quarantine row per failure), so a table is checked
 in one pass plus one shuffle on its id: copies and superseded versions are
-found with windows over the id, and orphan references with a left join on
-the contact key (adaptive execution splits the partitions of hot contacts).
+found with windows over the id, and orphan references by joining the few ids
+that have no contact.
 Counts are taken from the quarantine rows, so the report and the quarantine
 always agree.
 """
@@ -41,12 +41,16 @@ def _rules_array(rules: dict[str, Column]) -> Column:
     return F.filter(F.array(*tagged), lambda x: x.isNotNull())
 
 
-def _known_contact(df: DataFrame, contact_ids: DataFrame) -> DataFrame:
-    """Adds ``_has_contact``: whether ``contact_id`` has a contacts row."""
-    ids = contact_ids.select(F.col("id").alias("contact_id")).distinct().withColumn("_has_contact", F.lit(True))
-    return df.join(ids, "contact_id", "left").withColumn(
-        "_has_contact", F.coalesce(F.col("_has_contact"), F.lit(False))
-    )
+def _known_contact(df: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Adds ``_has_contact``: whether ``contact_id`` has a contacts row.
+
+    The ids in use are reduced to the few without a contact before they meet
+    the rows, so a contact with very many rows is not gathered in one task.
+    """
+    used = df.select("contact_id").where("contact_id IS NOT NULL").distinct()
+    orphans = used.join(contacts.select(F.col("id").alias("contact_id")), "contact_id", "left_anti").withColumn("_orphan", F.lit(True))
+    has = F.col("contact_id").isNotNull() & F.col("_orphan").isNull()
+    return df.join(orphans, "contact_id", "left").withColumn("_has_contact", has).drop("_orphan")
 
 
 def _repeat_flags(df: DataFrame, key: str) -> DataFrame:

@@ -131,14 +131,14 @@ def feature_snapshot(
 def legacy_features(
     spark: SparkSession, data_dir: str, params: CampaignParams = DEFAULT_PARAMS
 ) -> DataFrame:
-    """The calibration feature table with the original database's semantics.
+    """The feature table of both cohorts with the original database's semantics.
 
     Raw rows (no de-duplication), padded case-insensitive codes, decimal
     division with its rounding and loose-grouping June flags; for comparing
     the curated table with the numbers the campaign was first built on.
     """
     tables = CampaignTables.load(spark, data_dir)
-    return legacy_feature_table(tables, params, cohort=1).orderBy("final_amount", "contact_id")
+    return legacy_feature_table(tables, params).orderBy("final_amount", "contact_id")
 
 
 # DuckDB statement of the feature table, one subquery per feature family,
@@ -277,3 +277,73 @@ RECURRING_DONOR_FLAG_SQL = family_sql(["pa_donor"])
 MAY_JUNE_CONVERSION_SQL = family_sql(["may_june_conversion"])
 TITLE_GENDER_FLAGS_SQL = family_sql(["is_female", "is_male", "is_gender_unknown", "is_couple"])
 JUNE_ANNIVERSARY_FLAGS_SQL = family_sql(["donated_june16", "donated_june17"])
+
+# DuckDB statement of ``legacy_features``: raw rows, padded case-insensitive
+# codes, quotients rounded to the dividend's scale plus four digits.
+LEGACY_FEATURES_SQL = """
+WITH paid AS (
+    SELECT *, upper(rtrim(act_type_id)) AS code, month(act_date) AS m, year(act_date) AS y FROM acts
+),
+gifts AS (
+    SELECT contact_id, count(amount) AS n, sum(amount) AS total, max(amount) AS largest,
+           round(datediff('day', max(act_date), DATE '2018-06-25') / 365, 4) AS latest,
+           round(datediff('day', min(act_date), DATE '2018-06-25') / 365, 4) AS first
+    FROM paid WHERE code = 'DO' GROUP BY contact_id
+),
+paced AS (SELECT *, round((first - latest) / nullif(n, 0), 8) AS pace FROM gifts),
+overall AS (
+    SELECT contact_id, max(amount) AS largest, round(sum(amount) / nullif(count(amount), 0), 6) AS mean,
+           coalesce(sum(amount) FILTER (code = 'PA'), 0) > 0 AS recurring,
+           count(*) FILTER (m IN (5, 6) AND y BETWEEN 2015 AND 2018) AS in_window
+    FROM paid GROUP BY contact_id
+),
+summer AS (
+    SELECT contact_id, count(*) AS n, max(amount) AS largest, round(sum(amount) / nullif(count(amount), 0), 6) AS mean
+    FROM paid WHERE m BETWEEN 5 AND 8 GROUP BY contact_id
+),
+june AS (
+    SELECT contact_id, bool_or(y = 2016 AND amount > 0) AS in_2016, bool_or(y = 2017 AND amount > 0) AS in_2017
+    FROM (SELECT *, row_number() OVER (PARTITION BY contact_id, y ORDER BY id, loaded_at) AS place
+          FROM paid WHERE m = 6 AND y IN (2016, 2017))
+    WHERE place = 1 GROUP BY contact_id
+),
+sent AS (
+    SELECT contact_id, count(action_date) AS n,
+           count(*) FILTER (month(action_date) IN (5, 6) AND year(action_date) BETWEEN 2015 AND 2018) AS in_window
+    FROM actions GROUP BY contact_id
+),
+titles AS (SELECT id AS contact_id, upper(rtrim(coalesce(prefix_id, '0'))) AS title FROM contacts)
+SELECT s.contact_id,
+    CAST(coalesce(s.amount, 0) AS DOUBLE) AS final_amount,
+    coalesce(s.donation, 0) AS will_donate,
+    coalesce(g.latest, 0) AS years_since_latest_donation,
+    coalesce(g.first, 0) AS years_since_first_donation_ever,
+    coalesce(round(g.total / nullif(g.n, 0), 6), 0) AS average_do_amount,
+    coalesce(g.n, 0) AS num_donations,
+    coalesce(a.n, 0) AS num_solicitations,
+    coalesce(round(g.n / nullif(a.n, 0), 4), 0) AS conversion_rate,
+    CAST(coalesce(o.recurring, false) AS INTEGER) AS pa_doner,
+    coalesce(round(g.latest / nullif(g.pace, 0), 8), 0) AS time_todonate_ratio,
+    coalesce(g.pace, 0) AS consistency,
+    CAST(coalesce(g.largest, 0) AS DOUBLE) AS max_do_donation,
+    CAST(coalesce(o.largest, 0) AS DOUBLE) AS max_overall_donation,
+    coalesce(o.mean, 0) AS avg_overall_amount,
+    CAST(coalesce(w.largest, 0) AS DOUBLE) AS max_summer_donation,
+    coalesce(w.mean, 0) AS avg_summer_donations,
+    coalesce(w.n, 0) AS num_summer_donations,
+    coalesce(round(coalesce(o.in_window, 0) / nullif(a.in_window, 0), 4), 0) AS may_june_conversion,
+    CAST(coalesce(t.title IN ('MME', 'MLLE'), false) AS INTEGER) AS is_female,
+    CAST(coalesce(t.title = 'MR', false) AS INTEGER) AS is_male,
+    CAST(coalesce(t.title IN ('AU', 'DR', 'NA', '0'), false) AS INTEGER) AS is_gender_unkown,
+    CAST(coalesce(t.title = 'MMME', false) AS INTEGER) AS is_couple,
+    CAST(coalesce(j.in_2016, false) AS INTEGER) AS donated_june16,
+    CAST(coalesce(j.in_2017, false) AS INTEGER) AS donated_june17,
+    s.calibration
+FROM assignment2 s
+LEFT JOIN paced g USING (contact_id)
+LEFT JOIN overall o USING (contact_id)
+LEFT JOIN summer w USING (contact_id)
+LEFT JOIN june j USING (contact_id)
+LEFT JOIN sent a USING (contact_id)
+LEFT JOIN titles t USING (contact_id)
+"""

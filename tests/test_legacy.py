@@ -1,59 +1,40 @@
-from pyspark.sql import functions as F
+from datetime import date, datetime
+from decimal import Decimal
+
+import pytest
 
 from donorcast.config import DEFAULT_PARAMS
 from donorcast.operators.legacy import LEGACY_COLUMNS, legacy_feature_table
+from donorcast.plans.features import LEGACY_FEATURES_SQL, legacy_features
 from donorcast.sources.tables import CampaignTables
 from helpers import compare_sql
 
-# The original query's semantics, written in DuckDB: decimal division rounded
-# to the dividend's scale plus four digits, raw rows, padded case-insensitive codes.
-LEGACY_SQL = """
-WITH a AS (SELECT *, upper(rtrim(act_type_id)) AS t FROM acts),
-g AS (
-    SELECT contact_id,
-        round(CAST(datediff('day', max(act_date), DATE '2018-06-25') AS DECIMAL(38,10)) / 365, 4) AS latest,
-        round(CAST(datediff('day', min(act_date), DATE '2018-06-25') AS DECIMAL(38,10)) / 365, 4) AS first,
-        round(CAST(sum(amount) AS DECIMAL(38,10)) / count(amount), 6) AS avg_amount,
-        count(amount) AS n, max(amount) AS mx
-    FROM a WHERE t = 'DO' GROUP BY contact_id
-),
-s AS (SELECT contact_id, count(action_date) AS n FROM actions GROUP BY contact_id)
-SELECT sp.contact_id,
-    CAST(coalesce(g.latest, 0) AS DOUBLE) AS years_since_latest_donation,
-    CAST(coalesce(g.first, 0) AS DOUBLE) AS years_since_first_donation_ever,
-    CAST(coalesce(g.avg_amount, 0) AS DOUBLE) AS average_do_amount,
-    coalesce(g.n, 0) AS num_donations,
-    coalesce(s.n, 0) AS num_solicitations,
-    CAST(CASE WHEN coalesce(s.n, 0) = 0 OR g.n IS NULL THEN 0
-         ELSE round(CAST(g.n AS DECIMAL(38,10)) / s.n, 4) END AS DOUBLE) AS conversion_rate,
-    CAST(CASE WHEN coalesce(g.n, 0) = 0 THEN 0 ELSE round((g.first - g.latest) / g.n, 8) END AS DOUBLE) AS consistency
-FROM assignment2 sp LEFT JOIN g ON g.contact_id = sp.contact_id LEFT JOIN s ON s.contact_id = sp.contact_id
-WHERE sp.calibration = 1
-"""
-
-
-def test_legacy_matches_sql(spark, odd_dir):
-    t = CampaignTables.load(spark, odd_dir)
-    df = legacy_feature_table(t, DEFAULT_PARAMS).select(
-        "contact_id", "years_since_latest_donation", "years_since_first_donation_ever", "average_do_amount",
-        "num_donations", "num_solicitations", "conversion_rate", "consistency",
-    )
-    compare_sql(df, odd_dir, LEGACY_SQL, ["contact_id"], rel=1e-12, abs_tol=1e-12)
-
 
-def test_legacy_shape(spark, small_dir):
-    t = CampaignTables.load(spark, small_dir)
-    df = legacy_feature_table(t, DEFAULT_PARAMS)
+@pytest.mark.parametrize("folder", ["odd_dir", "small_dir"])
+def test_every_column_matches_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    df = legacy_features(spark, data_dir)
     assert df.columns == LEGACY_COLUMNS
-    assert df.count() == t.assignment.where("calibration = 1").count()
-    # Years carry four decimals, as the original division returned them.
-    vals = [r[0] for r in df.select("years_since_latest_donation").collect()]
-    assert all(abs(v * 10**4 - round(v * 10**4)) < 1e-6 for v in vals)
-
-
-def test_loose_group_takes_first_row(spark):
-    rows = [(2, 1, 0.0, "2017-06-02"), (1, 1, 5.0, "2017-06-20"), (3, 2, None, "2017-06-01"), (4, 2, 3.0, "2017-06-05")]
-    df = spark.createDataFrame(rows, "id bigint, contact_id bigint, amount double, d string").withColumn("d", F.to_date("d"))
-    first = df.groupBy("contact_id").agg(F.min_by("amount", F.struct("id")).alias("a"))
-    got = {r[0]: r[1] for r in first.collect()}
-    assert got == {1: 5.0, 2: None}
+    compare_sql(df, data_dir, LEGACY_FEATURES_SQL, ["contact_id"], rel=1e-12, abs_tol=1e-12)
+
+
+def test_june_flag_takes_the_first_row_of_the_month(spark, small_dir):
+    """Contact 1's first row of June 2017 has an amount, contact 2's has none, contact 3's is a zero."""
+    given = CampaignTables.load(spark, small_dir)
+    payments = [
+        (2, 1, Decimal("0.00"), 2), (1, 1, Decimal("5.00"), 20), (3, 2, None, 1),
+        (4, 2, Decimal("3.00"), 5), (5, 3, Decimal("0.00"), 9), (6, 3, Decimal("8.00"), 1),
+    ]
+    columns = given.acts.columns
+    rows = []
+    for key, contact, amount, day in payments:
+        row = dict.fromkeys(columns) | {"id": key, "contact_id": contact, "amount": amount, "act_type_id": "DO"}
+        rows.append(tuple((row | {"act_date": date(2017, 6, day), "loaded_at": datetime(2017, 7, 1)})[c] for c in columns))
+    tables = CampaignTables(
+        contacts=given.contacts.limit(0),
+        assignment=spark.createDataFrame([(k, 1, 0, None) for k in (1, 2, 3)], given.assignment.schema),
+        acts=spark.createDataFrame(rows, given.acts.schema),
+        actions=given.actions.limit(0),
+    )
+    found = legacy_feature_table(tables, DEFAULT_PARAMS, cohort=1).select("contact_id", "donated_june17", "donated_june16")
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 0), (2, 0, 0), (3, 0, 0)]
