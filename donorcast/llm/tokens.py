@@ -11,7 +11,6 @@ goes to ``tokenizers`` itself.
 from __future__ import annotations
 
 import json
-import unicodedata
 
 import numpy as np
 import regex
@@ -45,22 +44,29 @@ class WordTokenizer(dict):
 
         tokens = [*names.values(), *(n + suffix for n in names.values()), *(a + b for a, b in model["merges"])]
         contents = [content(t) for t in tokens]
-        self.ids = [model["vocab"].get(t, -1) for t in tokens]
+        self.packed = [model["vocab"][t].to_bytes(4, "little") if t in model["vocab"] else None for t in tokens]
         ranks = {c: k for k, c in enumerate(contents)} | {_END: len(contents)}
         self.merged = tiktoken.Encoding("words", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})._core_bpe.encode_single_piece
         self.reference = Tokenizer.from_str(definition)
 
     def __missing__(self, chunk: bytes) -> bytes:
-        text = chunk.decode("utf-8", "replace")
-        if _LATIN.fullmatch(text):
-            text = unicodedata.normalize("NFC", text).lower()
-            ids = [self.ids[k] for part in _PARTS.findall(text) for k in self.merged(part.encode() + _END)]
+        if chunk[-1:] in (b",", b".") and chunk[:-1].isalpha():
+            return self[chunk[:-1]] + self[chunk[-1:]]  # the word is remembered once
+        if chunk.isalpha():  # ASCII letters only
+            found = self._merge(chunk.lower())
         else:
-            ids = self.reference.encode(text, add_special_tokens=False).ids
+            text = chunk.decode("utf-8", "replace")
+            if _LATIN.fullmatch(text):  # composed characters only, so there is nothing to normalise
+                found = b"".join(self._merge(part.encode()) for part in _PARTS.findall(text.lower()))
+            else:
+                found = np.array(self.reference.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if len(self) >= _REMEMBERED:
             self.clear()
-        packed = self[chunk] = np.array(ids, "<u4").tobytes()
-        return packed
+        self[chunk] = found
+        return found
+
+    def _merge(self, word: bytes) -> bytes:
+        return b"".join([self.packed[k] for k in self.merged(word + _END)])
 
     def encode(self, text: str | None) -> bytes:
         return b"".join(map(self.__getitem__, (text or "").encode("utf-8", "replace").split()))
