@@ -40,6 +40,19 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, keep: int) -> np.nda
     return np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :keep]
 
 
+def spaced_pivots(sample: np.ndarray, cosine: float) -> np.ndarray:
+    """The vectors of a sample without those that reach ``cosine`` with an earlier one kept.
+
+    Otherwise a crowded region would hold so many pivots that its members rarely share any.
+    """
+    near = sample @ sample.T >= cosine
+    kept: list[int] = []
+    for k in range(len(sample)):
+        if not near[k, kept].any():
+            kept.append(k)
+    return sample[kept]
+
+
 def near_vectors(rows: DataFrame, cosine: float = 0.9, prefix: int = 8, shared: int = 2, block_rows: int = 1024, max_pivots: int = 1024) -> DataFrame:
     """Link the vectors ``(vec_id, embedding)`` with a cosine of at least ``cosine``.
 
@@ -48,7 +61,8 @@ def near_vectors(rows: DataFrame, cosine: float = 0.9, prefix: int = 8, shared:
     own).  Null, zero and non-finite vectors, and vectors of different lengths,
     link with nothing.  ``prefix`` nearest pivots describe a vector and
     candidates share ``shared`` of them.  The pivots are a sample of about four
-    times the square root of the number of vectors, ``max_pivots`` at most; the
+    times the square root of the number of vectors, ``max_pivots`` at most,
+    without those closer to another than 1.4 times the distance of a link; the
     index holds every vector.
     """
     spark = rows.sparkSession
@@ -71,7 +85,8 @@ def near_vectors(rows: DataFrame, cosine: float = 0.9, prefix: int = 8, shared:
     sample = entries.orderBy("same").limit(min(max_pivots, 4 * math.isqrt(entries.count()) + 1)).select("width", "vector").collect()
     pivots: dict[int, np.ndarray] = {}
     for width in {r.width for r in sample}:
-        pivots[width] = np.stack([np.frombuffer(r.vector) for r in sample if r.width == width])
+        drawn = np.stack([np.frombuffer(r.vector) for r in sample if r.width == width])
+        pivots[width] = spaced_pivots(drawn, 2 * cosine - 1)  # twice the squared distance of a link
     known = spark.sparkContext.broadcast(pivots)
 
     @F.pandas_udf("array<int>")

@@ -58,3 +58,16 @@ def test_embeddings(spark):
     assert links.sum() >= 0.95 * (near.sum() - len(rows))
     assert found[900].component_id == 0 and not found[900].kept
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i, _ in odd)
+
+
+def test_embeddings_in_a_crowded_region(spark):
+    draw = np.random.default_rng(3)
+    spread = draw.normal(size=(6000, 64)) / 8
+    center = draw.normal(size=64) / 8
+    for cosine in (0.95, 0.88):  # of two members on average
+        vectors = spread.copy()
+        vectors[:2000] = cosine**0.5 * center + (1 - cosine) ** 0.5 * spread[:2000]
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        true = (vectors @ vectors.T >= 0.9).sum() - len(vectors)
+        rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+        assert 0.9 * true <= near_vectors(rows).agg({"n_links": "sum"}).first()[0] <= true
