@@ -160,17 +160,22 @@ def train(docs: DataFrame, labels: DataFrame, documents_per_label: int = 4000) -
     """Fit on the texts of up to ``documents_per_label`` labels ``(doc_id, toxic)`` of each value.
 
     The labels are chosen by a hash before they meet the documents, so that few
-    texts move.  Null texts count as empty; labels other than 0 and 1 and those
-    without a document are ignored.
+    texts move.  The probabilities hold for the shares of all these labels, not
+    of the chosen ones.  Null texts count as empty; labels other than 0 and 1
+    and those without a document are ignored.
     """
+    counts = {r.toxic: r["count"] for r in labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("toxic").count().collect()}
+    stands_for = [max(1.0, counts.get(value, 0) / documents_per_label) for value in (0, 1)]  # labels for each chosen one
     some = [
-        labels.select("doc_id", "toxic").where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents_per_label)
+        labels.select("doc_id", "toxic").where((F.col("toxic") == value) & F.col("doc_id").isNotNull()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents_per_label)
         for value in (0, 1)
     ]
     chosen = F.broadcast(some[0].unionByName(some[1]))  # two numbers for each of at most twice that many rows
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(chosen, "doc_id")
     pairs = sorted((zlib.crc32(r.text.encode("utf-8", "replace")), r.text, int(r.toxic)) for r in rows.collect())
-    return fit([t for _, t, _ in pairs], [y for _, _, y in pairs])
+    model = fit([t for _, t, _ in pairs], [y for _, _, y in pairs])
+    model.weights[0] += math.log(stands_for[1] / stands_for[0])
+    return model
 
 
 def toxicity(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:

@@ -75,6 +75,13 @@ def test_toxicity_on_unseen_texts(spark):
     assert 0 <= model.score(None) <= 1 and 0 <= toxicity.train(table.limit(0), table.limit(0)).score("a") <= 1
 
 
+def test_toxicity_keeps_the_shares_of_all_labels(spark):
+    docs = [(k, f"word {k % 7}", int(k % 20 == 0)) for k in range(8000)]  # the texts say nothing about the label
+    table = spark.createDataFrame(docs, "doc_id long, text string, toxic int")
+    model = toxicity.train(table.select("doc_id", "text"), table.select("doc_id", "toxic"), documents_per_label=200)
+    assert sum(model.score(text) for _, text, _ in docs) == pytest.approx(400, rel=0.3)
+
+
 def test_mixing(spark):
     rows = [(k, s, 10) for k, s in enumerate(["big"] * 800 + ["mid"] * 200 + ["small"] * 50 + [None] * 50)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, n int")
