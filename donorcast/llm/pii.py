@@ -34,9 +34,9 @@ PATTERNS = {
 }
 # A cheap test that every text with a valid match passes.
 POSSIBLE = {"email": "@", "ip": r"[0-9]\.[0-9]+\.[0-9]+\.[0-9]", "card": r"[0-9](?:[ -]?[0-9]){12}", "phone": r"\+[0-9]"}
-# Long runs with a digit in their first half, and quoted values after a colon or equals sign; each with a cheap test.
+# Long runs with a digit, and quoted values after a colon or equals sign; each with a cheap test.
 GENERATORS = {
-    r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,8}[0-9])[A-Za-z0-9+/_-]{16,}+": "[0-9][A-Za-z0-9+/_-]{7}",
+    r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+": "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16}",
     r"(?<=[:=] ?[\"'])[^\s\"']{6,}+": "[:=] ?[\"']",
 }
 ANNOUNCED = r"(?i)(?:token|secret|passw|pwd|api.?key|credential|auth)[a-z]*[^A-Za-z]*$"

@@ -3,7 +3,9 @@
 All addresses, numbers and tokens here are made up for the tests.
 """
 
+import random
 import re
+import string
 
 from pyspark.sql import functions as F
 
@@ -63,6 +65,19 @@ def test_trees_find_unannounced_secrets(spark):
     assert pii.train(spark.createDataFrame([], "text string")) is None
 
 
+def test_keys_whose_first_digit_comes_late(spark):
+    draw = random.Random(1)
+    key = lambda start, size: start + "".join(draw.choices(string.ascii_letters + string.digits, k=size - 1)) + "7"
+    kinds = [("ghp_", 36), ("AKIA", 16), ("sk_live_", 24), ("", 40)]  # made-up keys
+    docs = [f"words then token {key(*kinds[k % 4])} and more" for k in range(800)]
+    docs += [f"see /articles/{2000 + k % 25}/some-longer-{'abcdefgh'[k % 8] * 3}-title or order {k:020d}" for k in range(800)]
+    model = pii.train(spark.createDataFrame([(d,) for d in docs], "text string"))
+    late = ["ghp_kQzRtWbXvNmLpYhGfDsAqWe4RtYuIoPlKj7H", "sk_live_QwErTyUiOpAsDfGh4JkLzX8v", "fGhJkLqWeRtYuIoPzXcVbNmAsDf5GhJk9LqWeRt2"]
+    texts = spark.createDataFrame([(f"see {k} there",) for k in late] + [("see /articles/about/some-longer-title-2011 there",)], "text string")
+    found = [[tuple(s) for s in r.secret] for r in pii.find_spans(texts, model).collect()]
+    assert found == [[(4, 4 + len(k))] for k in late] + [[]]
+
+
 def test_redaction(spark):
     text = "é mail a@b.cd or +49 30 1234567, 10.0.0.1!"
     rows = pii.find_spans(spark.createDataFrame([(text,), ("clean",), (None,)], "text string"), None)
