@@ -141,7 +141,8 @@ def train(docs: DataFrame, text: str = "text", documents: int = 20_000, rows_per
     label, are chosen by hashes.
 
     The threshold is the lowest from 0.5 at which the candidates above it, on a
-    quarter kept from training, reach ``precision``.  Returns None if candidates of one
+    quarter kept from training, reach ``precision``.  There a candidate counts as
+    many times as its label has candidates for each chosen one.  Returns None if candidates of one
     label are missing or no threshold is good enough.
     """
     checkpoint_root(docs.sparkSession)
@@ -149,9 +150,10 @@ def train(docs: DataFrame, text: str = "text", documents: int = 20_000, rows_per
     sample = docs.select(text).where(F.pmod(F.xxhash64(F.length(text), F.left(text, F.lit(200))), F.lit(every)) == 0)
     found = _with_spans(sample, text).select(F.explode("_candidates").alias("c"), F.concat(*(f"_{k}" for k in PATTERNS)).alias("sure"))
     label = (F.col("c.before").rlike(ANNOUNCED) | _overlaps(F.col("c"), F.col("sure"))).cast("double")
-    rows = found.select(label.alias("label"), "c", F.xxhash64("c").alias("order"))
+    rows = found.select(label.alias("label"), _features(F.col("c")).alias("x"), F.xxhash64("c").alias("order")).checkpoint()
+    stands_for = {r.label: max(1.0, r["count"] / rows_per_label) for r in rows.groupBy("label").count().collect()}
     rows = rows.withColumn("at", F.row_number().over(Window.partitionBy("label").orderBy("order"))).where(F.col("at") <= rows_per_label)
-    rows = rows.select("label", _features(F.col("c")).alias("x"), (F.col("at") % 4 == 0).alias("kept")).coalesce(2).checkpoint()
+    rows = rows.select("label", "x", (F.col("at") % 4 == 0).alias("kept")).coalesce(2).checkpoint()
     counts = {(r.label, r.kept): r["count"] for r in rows.groupBy("label", "kept").count().collect()}
     if len(counts) < 4:
         return None
@@ -159,10 +161,11 @@ def train(docs: DataFrame, text: str = "text", documents: int = 20_000, rows_per
     fitted = learner.fit(rows.where("NOT kept").select("label", array_to_vector("x").alias("v")))
     model = CandidateModel([_tree(t._call_java("rootNode"), w) for t, w in zip(fitted.trees, fitted.treeWeights)], 1.0)
     scored = rows.where("kept").select("label", F.round(model.probability(F.col("x")), 2).alias("p")).where("p >= 0.5")
-    right = total = 0
+    right = total = 0.0
     model.threshold = 2.0
     for row in scored.groupBy("p").agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("all")).orderBy(F.desc("p")).collect():
-        right, total = right + row.right, total + row["all"]
+        right += row.right * stands_for[1.0]
+        total += row.right * stands_for[1.0] + (row["all"] - row.right) * stands_for[0.0]
         if right >= precision * total:
             model.threshold = row.p - 0.005
     return model if model.threshold <= 1 else None

@@ -78,6 +78,15 @@ def test_keys_whose_first_digit_comes_late(spark):
     assert found == [[(4, 4 + len(k))] for k in late] + [[]]
 
 
+def test_precision_counts_all_harmless_candidates(spark):
+    draw = random.Random(2)
+    made_up = lambda: "".join(draw.choices("0123456789abcdef", k=39)) + "7"
+    docs = [f"token {made_up()} and more" for _ in range(400)]
+    docs += [f"commit {made_up()} and more" if k % 20 == 0 else f"order {k:020d} and more" for k in range(8000)]
+    rows = spark.createDataFrame([(d,) for d in docs], "text string")
+    assert pii.train(rows, rows_per_label=400) is None  # half of what looks like a token is harmless
+
+
 def test_redaction(spark):
     text = "é mail a@b.cd or +49 30 1234567, 10.0.0.1!"
     rows = pii.find_spans(spark.createDataFrame([(text,), ("clean",), (None,)], "text string"), None)
