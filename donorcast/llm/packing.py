@@ -114,9 +114,14 @@ def packed_sequences(pieces: DataFrame, capacity: int = 4096, pieces_per_group:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``capacity``.
 
     The pieces are stored once, because they are counted before they are dealt
-    into groups.  An empty table gives an empty result.
+    into groups.  Token ids stay out of the groups, which are packed in memory,
+    and are joined to the result.  An empty table gives an empty result.
     """
     checkpoint_root(pieces.sparkSession)
+    if "ids" in pieces.columns:
+        stored = pieces.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+        placed = packed_sequences(stored.drop("ids"), capacity, pieces_per_group)
+        return placed.join(stored.select("_row", "ids"), "_row").select(*pieces.columns, "sequence_id", "offset")
     pieces = pieces.checkpoint()
     groups = max(1, math.ceil(pieces.count() / pieces_per_group))
     schema = T.StructType([*pieces.schema, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
