@@ -94,21 +94,23 @@ def fit_filter(samples: dict[str, list[str]], grams_per_language: int = 8000, sl
 
 
 def train(labelled: DataFrame, text: str = "text", language: str = "lang", documents_per_language: int = 1000) -> LanguageFilter:
-    """Fit on up to ``documents_per_language`` documents of each language.
+    """Fit on up to ``documents_per_language`` different texts of each language.
 
     The sample is chosen by a hash of the text, so it is the same in every
     run.  Rows without text or language are ignored; without any labelled
     row the filter is empty and every prediction is ``und``.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    counts = {r.lang: r["count"] for r in rows.groupBy("lang").count().limit(65).collect()}
+    rows = rows.withColumn("hash", F.xxhash64("text"))
+    counts = {r.lang: r["count"] for r in rows.select("lang", "hash").distinct().groupBy("lang").count().limit(65).collect()}
     if not counts:
         return fit_filter({})
     # Twice the wanted share by hash, then the exact number: few texts move.
     shares = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, 2.0 * documents_per_language / n)))
-    place = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    rows = rows.where(place < shares[F.col("lang")]).withColumn("at", F.row_number().over(order)).where(F.col("at") <= documents_per_language)
+    place = F.pmod("hash", F.lit(1_000_003)) / 1_000_003
+    order = Window.partitionBy("lang").orderBy("hash")
+    rows = rows.where(place < shares[F.col("lang")]).dropDuplicates(["lang", "hash"])
+    rows = rows.withColumn("at", F.row_number().over(order)).where(F.col("at") <= documents_per_language)
     samples: dict[str, list[str]] = {}
     for row in rows.select("lang", "text").toLocalIterator():
         samples.setdefault(row.lang, []).append(row.text)

@@ -63,6 +63,13 @@ def test_language(spark):
     assert all(0 <= r.score <= 1 for r in found) and language.train(asked.selectExpr("text", "text lang").limit(0)).languages == []
 
 
+def test_language_learns_different_texts(spark):
+    copies = [("zebra", "en")] * 3000 + [("quokka", "en")] * 3000
+    rows = copies + [(f"walrus{chr(97 + k)}", "en") for k in range(8)]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"), documents_per_language=10)
+    assert all(model.predict(text) == ("en", 1.0) for text in {text for text, _ in rows})
+
+
 def test_toxicity_on_unseen_texts(spark):
     draw = np.random.default_rng(4)
     plain = [f"{a}{b}{c}" for a in ("ta", "ri", "mo") for b in ("len", "dor", "pi") for c in ("s", "na", "x")]
