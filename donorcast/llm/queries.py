@@ -8,7 +8,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorcast.llm import language, minhash, mixing, packing, pii, sharding, sketches, toxicity, vectors, warc
+from donorcast.llm import (
+    contentsort, infilling, language, minhash, mixing, packing, pii, sharding, sketches, toxicity, vectors, warc, whitening,
+)
 from donorcast.sources.storage import workspace
 
 
@@ -98,3 +100,29 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(sure, ","), 256).alias("base_sha256"),
         F.array_join(F.concat(sure, written("secret")), ",").alias("spans"),
     )
+
+
+def infilling_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut in three for learning to fill gaps, with digests of the result and of the text rebuilt from it."""
+    made = infilling.infilling_examples(_table(spark, folder, "documents"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    rebuilt = infilling.restored_text(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"), digest(rebuilt).alias("restored_sha256"))
+
+
+def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with equal texts but for the case of A to Z; the latest of each group stays."""
+    return contentsort.exact_duplicates(_table(spark, folder, "documents"), keep="largest")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened coordinates of every embedding, rounded down to 64ths, with its distance from the mean."""
+    raw = whitening.finite_vectors(_table(spark, folder, "embeddings"), "vec_id", "embedding")
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64).cast("long") + 1_000_000)
+    rows, model, error = whitening.whitened_vectors(raw.select("vec_id", steps.alias("x")), vector="x")
+    n, sums, explained = (model.rows, model.sums, model.explained.tolist()) if model else (0, [], [])
+    far = F.zip_with("x", F.array(*map(F.lit, sums)).cast("array<bigint>"), lambda x, s: (x * n - s) * (x * n - s))
+    return rows.select("vec_id", F.aggregate(far, F.lit(0).cast("long"), lambda a, b: a + b).alias("deviation"), F.posexplode("whitened")).select(
+        "vec_id", (F.col("pos") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", F.col("col").alias("whitened"),
+        F.array(*map(F.lit, explained)).cast("array<double>")[F.col("pos")].alias("explained"), F.lit(error).cast("double").alias("identity_error"),
+    )

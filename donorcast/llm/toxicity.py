@@ -1,22 +1,24 @@
 """Toxicity scores from compression lengths.
 
-Two Zstandard dictionaries are trained: one on ordinary text, one on the
-fragments that toxic text has and ordinary text lacks, with the ordinary
-dictionary behind them.  Every window of a text (a word in lower case) is
-compressed with both.  Where the toxic dictionary saves bytes, the window
-resembles toxic text.  A calibrated model turns the counts of windows that save
-at least 1, 2, ... bytes into a probability.
-
-Words repeat, so each Python worker remembers the saving of recent windows.
-The dictionaries and the calibration are fitted on a bounded sample of labelled
-documents; scoring covers every word of every text.
+Two Zstandard dictionaries of equal size are made from labelled documents.  The
+ordinary one holds text of ordinary documents.  In the toxic one, part of that
+text gives way to passages of toxic documents, chosen for the fragments in them
+that recur in toxic text beyond chance.  Overlapping windows of several words
+are compressed with both; a window that the toxic dictionary shortens more
+resembles toxic text.  Thresholds on the bytes saved are calibrated on labelled
+documents that neither dictionary has seen, and turn the counts of windows
+above them into a probability.
+
+Words are compared in lower case and without ASCII punctuation.  Dictionaries
+and calibration are fitted on a bounded sample; scoring covers every word of
+every text.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 import zlib
-from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -25,36 +27,108 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+WINDOW, STEP = 16, 8  # words in a window, and from one window to the next
 LEVELS = 8  # savings of 1 to 8 bytes are counted apart
-_REMEMBERED = 400_000
-_EDGES = b".,;:!?\"'()[]{}*#$%&"
-_TAIL = 32  # Zstandard searches no matches in the last bytes of its input
+FRAGMENTS = (5, 8)  # bytes of the fragments that tell toxic text from ordinary text
+_PLAIN = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+_BATCH = 4096
+
+
+def words_of(text: str | None) -> list[bytes]:
+    return (text or "").lower().encode("utf-8", "replace").translate(_PLAIN).split()
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(
-        window_log=17, hash_log=17, chain_log=17, search_log=6, min_match=4,
-        target_length=64, strategy=zstandard.STRATEGY_LAZY2, write_content_size=0,
+        window_log=18, hash_log=17, chain_log=18, search_log=4, min_match=4,
+        target_length=64, strategy=zstandard.STRATEGY_BTLAZY2, write_content_size=0,
     )
     shared = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     shared.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=shared, write_content_size=False)
 
 
-class Savings(dict):
-    """Bytes that the toxic dictionary saves on a window, remembered by window."""
+def _fragments(text: bytes) -> list[np.ndarray]:
+    """For each width, a hash of every run of that many bytes, word borders included."""
+    data = np.frombuffer(b" " + text + b" ", np.uint8).astype(np.uint64)
+    found = []
+    for width in FRAGMENTS:
+        rows = max(0, len(data) - width + 1)
+        mixed = np.full(rows, width, np.uint64)
+        for k in range(width):
+            mixed = (mixed ^ data[k : k + rows]) * _MIX
+            mixed ^= mixed >> np.uint64(29)
+        found.append(mixed)
+    return found
+
+
+def _document_counts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, int]:
+    """Each fragment, the number of texts that hold it, and the sum of these numbers."""
+    parts = [np.unique(np.concatenate(_fragments(t))) for t in texts] or [np.zeros(0, np.uint64)]
+    values, counts = np.unique(np.concatenate(parts), return_counts=True)
+    return values, counts, sum(map(len, parts))
+
+
+def telling_fragments(toxic: list[bytes], ordinary: list[bytes]) -> dict[int, float]:
+    """The evidence of fragments at least twice as frequent in toxic texts, beyond what chance gives among all of them."""
+    here, seen, total = _document_counts(toxic)
+    there, known, others = _document_counts(ordinary)
+    if not total or not others:
+        return {}
+    at = np.minimum(np.searchsorted(there, here), len(there) - 1)
+    expected = (np.where(there[at] == here, known[at], 0) + 0.5) * total / others
+    evidence = seen * np.log(seen / expected) - (seen - expected)  # a log likelihood ratio
+    kept = (seen > 2 * expected) & (evidence > math.log(len(here)) + 2)
+    return dict(zip(here[kept].tolist(), evidence[kept].tolist()))
+
+
+def toxic_passages(toxic: list[bytes], evidence: dict[int, float], size: int) -> bytes:
+    """Words of toxic texts with the most evidence per byte, the strongest last (nearest to what is compressed).
+
+    Evidence already in the dictionary counts half each time, so that a telling
+    fragment appears in several of its surroundings.
+    """
+    words = sorted({word for text in toxic for word in text.split()})
+    ends = np.cumsum([len(word) + 1 for word in words])  # of each word in the text of all of them, with the border before it
+    inside: dict[bytes, list[int]] = {}
+    for width, found in zip(FRAGMENTS, _fragments(b" ".join(words))):
+        for at in np.flatnonzero(np.isin(found, np.array(list(evidence), np.uint64))):
+            word = int(np.searchsorted(ends, at, side="right"))
+            if at + width <= ends[word] + 1:
+                inside.setdefault(words[word], []).append(int(found[at]))
+    left = dict(evidence)
+    worth = lambda word: sum(left[x] for x in inside[word]) / (len(word) + 1)
+    queue = [(-worth(word), word) for word in inside]
+    heapq.heapify(queue)
+    chosen, used = [], 0
+    while queue and used < size:
+        before, word = heapq.heappop(queue)
+        now = -worth(word)
+        if queue and now > queue[0][0]:
+            if now < 0:
+                heapq.heappush(queue, (now, word))
+            continue
+        if now >= 0:
+            break
+        chosen.append(word)
+        used += len(word) + 1
+        for x in inside[word]:
+            left[x] = left[x] / 2 if left[x] > 1 else 0.0
+    return b" " + b" ".join(reversed(chosen)) + b" " if chosen else b""
 
-    def __init__(self, ordinary: bytes, toxic: bytes):
-        self.tail = ordinary[-_TAIL:]
-        self.ordinary, self.toxic = _compressor(ordinary), _compressor(toxic + ordinary)
 
-    def __missing__(self, word: bytes) -> int:
-        window = b" " + word.strip(_EDGES) + b" " + self.tail
-        saved = len(self.ordinary.compress(window)) - len(self.toxic.compress(window))
-        if len(self) >= _REMEMBERED:
-            self.clear()
-        self[word] = saved
-        return saved
+def different_texts(texts: list[bytes]) -> list[bytes]:
+    """Leave out texts of which half the runs of four words came before, so that copies are no evidence."""
+    seen: set[int] = set()
+    kept = []
+    for text in texts:
+        words = text.split()
+        runs = {hash(tuple(words[k : k + 4])) for k in range(max(1, len(words) - 3))}
+        if 2 * len(runs & seen) <= len(runs):
+            kept.append(text)
+        seen |= runs
+    return kept
 
 
 @dataclass
@@ -64,67 +138,31 @@ class ToxicityModel:
     weights: np.ndarray = field(default_factory=lambda: np.zeros(2 * LEVELS + 2))
 
     def __getstate__(self):
-        return {k: v for k, v in self.__dict__.items() if k != "_savings"}
+        return {k: v for k, v in self.__dict__.items() if k != "_compressors"}
+
+    def savings(self, text: str | None) -> np.ndarray:
+        """For each window, the bytes by which the toxic dictionary compresses it better."""
+        if not hasattr(self, "_compressors"):
+            self._compressors = _compressor(self.ordinary), _compressor(self.toxic)
+        words = words_of(text)
+        saved = []
+        starts = range(0, max(1, len(words) - WINDOW + STEP), STEP)
+        for at in range(0, len(starts), _BATCH):
+            windows = [b" " + b" ".join(words[k : k + WINDOW]) + b" " for k in starts[at : at + _BATCH]]
+            plain, toxic = ([len(x) for x in c.multi_compress_to_buffer(windows)] for c in self._compressors)
+            saved.append(np.subtract(plain, toxic))
+        return np.concatenate(saved)
 
     def features(self, text: str | None) -> np.ndarray:
-        if not hasattr(self, "_savings"):
-            self._savings = Savings(self.ordinary, self.toxic)
-        words = (text or "").lower().encode("utf-8", "replace").split()
-        saved = np.fromiter(map(self._savings.__getitem__, words), np.int64, len(words))
+        saved = self.savings(text)
         counts = np.bincount(np.clip(saved, 0, LEVELS), minlength=LEVELS + 1)[1:]
         counts = np.cumsum(counts[::-1])[::-1]
-        return np.concatenate([[1.0], np.log1p(counts), counts / math.sqrt(len(words) + 1), [math.log1p(len(words))]])
+        return np.concatenate([[1.0], np.log1p(counts), counts / math.sqrt(len(saved) + 1), [math.log1p(len(saved))]])
 
     def score(self, text: str | None) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.features(text) @ self.weights, -30, 30))))
 
 
-def _words(text: str) -> set[bytes]:
-    return {w.strip(_EDGES) for w in text.lower().encode("utf-8", "replace").split()}
-
-
-def _beginnings(texts: list[str]) -> Counter:
-    """In how many texts a word starts with these 3 to 14 bytes."""
-    counts: Counter = Counter()
-    for text in texts:
-        counts.update({w[:k] for w in _words(text) for k in range(3, min(len(w), 14) + 1)})
-    return counts
-
-
-def _evidence(seen: float, expected: float) -> float:
-    """The log likelihood ratio of a count against the one expected; 0 if it is not above that."""
-    return seen * math.log(seen / expected) - (seen - expected) if seen > expected else 0.0
-
-
-def toxic_fragments(toxic: list[str], ordinary: list[str], size: int) -> bytes:
-    """Word beginnings over-represented in toxic texts, the strongest evidence last (nearest).
-
-    A beginning must be at least twice as frequent in toxic texts, beyond what
-    chance gives among all those looked at.  Longer forms of a chosen beginning
-    must add as much evidence again.
-    """
-    here, there = _beginnings(toxic), _beginnings(ordinary)
-    chance = math.log(len(here) + 1)
-    evidence = {}
-    for part, n in here.items():
-        expected = (there[part] + 0.5) * len(toxic) / max(len(ordinary), 1)
-        if n > 2 * expected and _evidence(n, expected) > chance:
-            evidence[part] = _evidence(n, expected)
-    for part in sorted(evidence, key=len, reverse=True):  # one nearly always continued in the same way says nothing more
-        if here[part] >= 0.95 * here[part[:-1]]:
-            evidence.pop(part[:-1], None)
-    chosen: dict[bytes, float] = {}
-    for part in sorted(evidence, key=len):
-        shorter = next((part[:k] for k in range(len(part) - 1, 2, -1) if part[:k] in chosen), None)
-        if shorter:
-            share = here[shorter] / (here[shorter] + there[shorter])
-            if _evidence(here[part], (here[part] + there[part]) * share) <= chance:
-                continue
-        chosen[part] = evidence[part]
-    best = sorted(chosen, key=lambda part: (chosen[part], part))
-    return b"".join(b" " + part for part in best)[-size:] + b" "
-
-
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, passes: int = 40) -> np.ndarray:
     """Ridge-penalised logistic regression by Newton's method."""
     w, ridge = np.zeros(x.shape[1]), np.eye(x.shape[1]) * penalty
@@ -137,41 +175,44 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, passes: int
     return w
 
 
-def fit(texts: list[str], labels: list[int], dictionary_bytes: int = 16384) -> ToxicityModel:
+def fit(texts: list[str], labels: list[int], dictionary_bytes: int = 131072, passage_bytes: int = 8192) -> ToxicityModel:
     """Dictionaries from three quarters of the texts, calibration on the rest."""
     held = [k % 4 == 3 for k in range(len(texts))]
-    toxic = [t for t, y, h in zip(texts, labels, held) if y == 1 and not h]
-    plain = [t for t, y, h in zip(texts, labels, held) if y == 0 and not h]
-    words = Counter(w for text in plain for w in _words(text))
-    common = [w for w, _ in sorted(words.items(), key=lambda x: (-x[1], x[0]))[:20000]][::-1]
-    ordinary = (b" " + b" ".join(common) + b" ")[-dictionary_bytes:].rjust(_TAIL)
-    fragments = toxic_fragments(toxic, plain, dictionary_bytes)
-    model = ToxicityModel(ordinary, fragments)
+    clean = [b" ".join(words_of(t)) for t in texts]
+    toxic = different_texts([t for t, y, h in zip(clean, labels, held) if y == 1 and not h])
+    plain = different_texts([t for t, y, h in zip(clean, labels, held) if y == 0 and not h])
+    share = max(200, dictionary_bytes // max(1, len(plain)))  # of each ordinary text, so that all have a part
+    ordinary = b" ".join(t[:share] for t in plain)[:dictionary_bytes].ljust(64)
+    passages = toxic_passages(toxic, telling_fragments(toxic, plain), passage_bytes)
+    model = ToxicityModel(ordinary, ordinary[len(passages) :] + passages)
     rows = [(model.features(t), y) for t, y, h in zip(texts, labels, held) if h]
     if {y for _, y in rows} == {0, 1}:
         model.weights = fit_logistic(np.array([x for x, _ in rows]), np.array([y for _, y in rows]))
     else:  # nothing to calibrate on: the share of toxic labels
-        share = (sum(labels) + 0.5) / (len(labels) + 1)
-        model.weights[0] = math.log(share / (1 - share))
+        share_toxic = (sum(labels) + 0.5) / (len(labels) + 1)
+        model.weights[0] = math.log(share_toxic / (1 - share_toxic))
     return model
 
 
-def train(docs: DataFrame, labels: DataFrame, documents_per_label: int = 4000) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, documents_per_label: int = 3000, longest: int = 65536) -> ToxicityModel:
     """Fit on the texts of up to ``documents_per_label`` labels ``(doc_id, toxic)`` of each value.
 
     The labels are chosen by a hash before they meet the documents, so that few
-    texts move.  The probabilities hold for the shares of all these labels, not
-    of the chosen ones.  Null texts count as empty; labels other than 0 and 1
-    and those without a document are ignored.
+    texts move; texts of more than ``longest`` bytes are not learnt from, so
+    that the sample's size is bounded.  The probabilities hold for the shares of
+    all these labels, not of the chosen ones.  Null texts count as empty; labels
+    other than 0 and 1 and those without a document are ignored, and a repeated
+    label counts as often as it occurs.
     """
-    counts = {r.toxic: r["count"] for r in labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("toxic").count().collect()}
+    usable = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL")
+    counts = {r.toxic: r["count"] for r in usable.groupBy("toxic").count().collect()}
     stands_for = [max(1.0, counts.get(value, 0) / documents_per_label) for value in (0, 1)]  # labels for each chosen one
     some = [
-        labels.select("doc_id", "toxic").where((F.col("toxic") == value) & F.col("doc_id").isNotNull()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents_per_label)
+        usable.select("doc_id", "toxic").where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents_per_label)
         for value in (0, 1)
     ]
     chosen = F.broadcast(some[0].unionByName(some[1]))  # two numbers for each of at most twice that many rows
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(chosen, "doc_id")
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where(F.octet_length("text") <= longest).join(chosen, "doc_id")
     pairs = sorted((zlib.crc32(r.text.encode("utf-8", "replace")), r.text, int(r.toxic)) for r in rows.collect())
     model = fit([t for _, t, _ in pairs], [y for _, _, y in pairs])
     model.weights[0] += math.log(stands_for[1] / stands_for[0])
