@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import duckdb
 import pandas as pd
@@ -10,6 +11,11 @@ import pandas as pd
 TABLES = ["contacts", "assignment2", "acts", "actions"]
 
 
+def sf_dir(name: str) -> str:
+    """A folder of test tables."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -10,8 +10,7 @@ from donorcast.plans.campaign import CampaignRun
 from donorcast.sources.storage import new_version
 from donorcast.streaming import jobs
 
-from conftest import sf_dir
-from helpers import compare_sql
+from helpers import compare_sql, sf_dir
 
 
 def test_streams_read_folders_of_part_files(spark, tmp_path):
