@@ -54,14 +54,14 @@ def _centred(vector: Column, model_sums: list, rows: int) -> Column:
     return F.zip_with(vector, means, lambda x, m: x.cast("double") - m)
 
 
-def _block_matrix(rows: DataFrame, vector: Column, width: int) -> BlockMatrix:
-    """Rows with a distinct ``_index`` from 0 as blocks; each block holds all columns."""
+def _block_matrix(rows: DataFrame, count: int, vector: Column, width: int) -> BlockMatrix:
+    """``count`` rows with a distinct ``_index`` from 0 as blocks; each block holds all columns."""
     indexed = rows.select(F.col("_index"), array_to_vector(vector).alias("vector"))
-    return IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(indexed, "vector"), 0, width).toBlockMatrix(BLOCK_ROWS, width)
+    return IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(indexed, "vector"), count, width).toBlockMatrix(BLOCK_ROWS, width)
 
 
-def _indexed(rows: DataFrame) -> DataFrame:
-    """Checkpointed rows with ``_index`` counting them from 0.
+def _indexed(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpointed rows with ``_index`` counting them from 0, and their number.
 
     The id that Spark gives a row is its partition's number, shifted, plus its
     place there; counting the rows of each partition removes the gaps.
@@ -74,7 +74,7 @@ def _indexed(rows: DataFrame) -> DataFrame:
         offsets[number] = before
         before += count
     starts = F.create_map(*(F.lit(x) for pair in offsets.items() for x in pair)) if offsets else F.lit(None)
-    return fixed.withColumn("_index", (starts[part] + place).cast("long") if offsets else F.lit(0).cast("long")).drop("_id")
+    return fixed.withColumn("_index", (starts[part] + place).cast("long") if offsets else F.lit(0).cast("long")).drop("_id"), before
 
 
 def _scatter(matrix: BlockMatrix) -> np.ndarray:
@@ -96,30 +96,29 @@ def fit_whitening(rows: DataFrame, vector: str = "embedding", components: int =
     vectors with their ``_index``.  Axes of no variance are left out.  Without
     rows there is no model.  Sums are exact where the entries are integers.
     """
-    distinct = _indexed(rows.select(vector).distinct())
-    first = distinct.select(F.size(vector)).first()
-    if first is None:
+    distinct, count = _indexed(rows.select(vector).distinct())
+    if not count:
         return None, distinct
-    width = first[0]
+    width = distinct.select(F.size(vector)).first()[0]
     kind = "decimal(38,0)" if distinct.schema[vector].dataType.elementType.typeName() in ("long", "integer") else "double"
-    count, *sums = distinct.agg(F.count(F.lit(1)), *(F.sum(F.col(vector)[k].cast(kind)) for k in range(width))).first()
+    sums = distinct.agg(*(F.sum(F.col(vector)[k].cast(kind)) for k in range(width))).first()
     sums = [float(s) if kind == "double" else int(s) for s in sums]
-    covariance = _scatter(_block_matrix(distinct, _centred(F.col(vector), sums, count), width)) / count
+    covariance = _scatter(_block_matrix(distinct, count, _centred(F.col(vector), sums, count), width)) / count
     variances, axes = np.linalg.eigh(covariance)
     order = [k for k in np.argsort(-variances, kind="stable") if variances[k] > SMALLEST * max(variances.max(), 0)][:components]
     return Whitening(count, sums, variances[order], axes[:, order], float(np.trace(covariance))), distinct
 
 
-def project(indexed: DataFrame, vector: str, model: Whitening) -> BlockMatrix:
-    """The whitened coordinates of rows with an ``_index``, as a block matrix with the same row numbers."""
+def project(indexed: DataFrame, count: int, vector: str, model: Whitening) -> BlockMatrix:
+    """The whitened coordinates of ``count`` rows with an ``_index``, as a block matrix with the same row numbers."""
     width, axes = model.axes.shape
     whitener = indexed.sparkSession.sparkContext.parallelize([((0, 0), Matrices.dense(width, axes, model.matrix.ravel(order="F").tolist()))])
-    return _block_matrix(indexed, _centred(F.col(vector), model.sums, model.rows), width).multiply(BlockMatrix(whitener, width, axes))
+    return _block_matrix(indexed, count, _centred(F.col(vector), model.sums, model.rows), width).multiply(BlockMatrix(whitener, width, axes, width, axes))
 
 
 def identity_error(distinct: DataFrame, vector: str, model: Whitening) -> float:
     """The largest entry, in absolute value, of the whitened vectors' covariance minus the identity."""
-    whitened = project(distinct, vector, model)
+    whitened = project(distinct, model.rows, vector, model)
     return float(np.abs(_scatter(whitened) / model.rows - np.eye(len(model.variances))).max())
 
 
@@ -133,10 +132,10 @@ def whitened_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedd
     """
     usable = finite_vectors(rows, key, vector)
     lengths = usable.groupBy(F.size(vector).alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
-    usable = _indexed(usable.where(F.size(vector) == (lengths.n if lengths else 0)))
+    usable, count = _indexed(usable.where(F.size(vector) == (lengths.n if lengths else 0)))
     model, distinct = fit_whitening(usable, vector, components)
     if model is None or not len(model.variances):
         return usable.select(key, vector, F.array().cast("array<double>").alias("whitened")).limit(0), model, None
-    found = project(usable, vector, model).toIndexedRowMatrix().rows.map(lambda r: (r.index, r.vector.toArray().tolist()))
+    found = project(usable, count, vector, model).toIndexedRowMatrix().rows.map(lambda r: (r.index, r.vector.toArray().tolist()))
     whitened = usable.sparkSession.createDataFrame(found, "_index long, whitened array<double>")
     return usable.join(whitened, "_index").select(key, vector, "whitened"), model, identity_error(distinct, vector, model)
