@@ -44,7 +44,7 @@ def flag(cond: Column) -> Column:
     return F.when(cond, F.lit(1)).otherwise(F.lit(0))
 
 
-def years_since(d: str | Column, as_of: date, days_per_year: int = 365) -> Column:
+def years_since(d: str | Column, as_of: date | Column, days_per_year: int = 365) -> Column:
     """Days from ``d`` to ``as_of`` divided by ``days_per_year`` (double)."""
     return F.datediff(F.lit(as_of), col(d)).cast("double") / F.lit(float(days_per_year))
 

@@ -20,6 +20,8 @@ the joins reuse.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -154,14 +156,10 @@ def title_flags(contacts: DataFrame, params: CampaignParams) -> DataFrame:
 # Feature expressions over the joined aggregates -----------------------------
 
 
-def _recency(params: CampaignParams) -> dict[str, Column]:
+def _recency(params: CampaignParams, as_of: Column | date) -> dict[str, Column]:
     return {
-        "years_since_latest_donation": zero_if_null(
-            years_since("gift_last_date", params.as_of, params.days_per_year), 0.0
-        ),
-        "years_since_first_donation_ever": zero_if_null(
-            years_since("gift_first_date", params.as_of, params.days_per_year), 0.0
-        ),
+        "years_since_latest_donation": zero_if_null(years_since("gift_last_date", as_of, params.days_per_year), 0.0),
+        "years_since_first_donation_ever": zero_if_null(years_since("gift_first_date", as_of, params.days_per_year), 0.0),
     }
 
 
@@ -231,6 +229,22 @@ def _labels() -> dict[str, Column]:
 _TITLE_COLUMNS = ["is_female", "is_male", "is_gender_unknown", "is_couple"]
 
 
+def with_history_features(rows: DataFrame, params: CampaignParams, as_of: Column) -> DataFrame:
+    """Add the history features to rows that hold the payment and solicitation aggregates, as of a date of their own."""
+    for stage in (
+        _recency(params, as_of), _frequency_value(), _overall(), _summer(), _recurring(), _anniversaries(params),
+        _solicitations(True), _window_conversion(), _cadence(),
+    ):
+        rows = rows.withColumns(stage)
+    return rows
+
+
+def with_title_flags(rows: DataFrame, tables: CampaignTables, params: CampaignParams) -> DataFrame:
+    """Add the four title indicators; contacts without a record get zeros."""
+    flagged = rows.join(contacts_by_key(tables, params), "contact_id", "left")
+    return flagged.withColumns({c: zero_if_null(c, 0).cast("int") for c in _TITLE_COLUMNS})
+
+
 def spine(tables: CampaignTables, cohort: int | None = None) -> DataFrame:
     """The campaign target list, one row per contact, optionally one cohort."""
     s = unique_by_key(tables.assignment, "contact_id", "assignment2")
@@ -290,7 +304,7 @@ def build_features(
 
     stages: list[dict[str, Column]] = [_labels()]
     if wanted & acts_cols:
-        stages += [_recency(params), _frequency_value(), _overall(), _summer(),
+        stages += [_recency(params, params.as_of), _frequency_value(), _overall(), _summer(),
                    _recurring(), _anniversaries(params)]
     if wanted & actions_cols:
         stages += [_solicitations(bool(wanted & acts_cols))]
