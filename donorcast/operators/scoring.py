@@ -95,11 +95,6 @@ def odds_shift(before: DataFrame, after: DataFrame, label: str) -> float:
     return 0.0 if old is None or new is None else old - new
 
 
-def shifted_intercept(coefficients: Mapping[str, float], shift: float) -> dict[str, float]:
-    """The coefficients with ``shift`` added to the intercept."""
-    return {**coefficients, INTERCEPT: coefficients.get(INTERCEPT, 0.0) + shift}
-
-
 def brier(labelled: DataFrame, label: str = "will_donate", prob: str = "prob") -> DataFrame:
     """Mean squared error of probabilities over rows with a defined probability."""
     defined = F.col(prob).isNotNull() & ~F.isnan(F.col(prob))
@@ -116,11 +111,12 @@ def amount_errors(rows: DataFrame, actual: str, pred_log: str) -> DataFrame:
 
     mse_log compares logs, mse_amount compares euros, and mse_mixed
     compares a log label with a prediction in euros (the mismatched figure
-    some reports quote).  Rows with an undefined prediction are left out.
+    some reports quote).  Rows with an undefined prediction, or without a positive
+    amount, are left out.
     """
     a = F.col(actual).cast("double")
     p = F.col(pred_log)
-    used = rows.where(p.isNotNull() & ~F.isnan(p))
+    used = rows.where(p.isNotNull() & ~F.isnan(p) & (a > 0))
     return used.agg(
         F.avg(F.pow(F.log(a) - p, 2)).alias("mse_log"),
         F.avg(F.pow(a - F.exp(p), 2)).alias("mse_amount"),

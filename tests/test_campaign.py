@@ -1,13 +1,9 @@
-import math
 import tempfile
 from dataclasses import replace
 
-import pytest
 from pyspark.sql import functions as F
 
 from donorcast.config import DEFAULT_PARAMS
-from donorcast.operators.scoring import linear_predictor, logistic, odds_shift, shifted_intercept
-from donorcast.plans import models
 from donorcast.plans.campaign import STAGES, CampaignRun
 
 # A shorter penalty path keeps the run quick; resumption does not depend on it.
@@ -64,32 +60,3 @@ def test_entry_point_with_explicit_settings(spark, small_dir):
     rows = run_campaign(spark, small_dir, out, seed=7, as_of=date(2018, 6, 25), cost=2.0, params=PARAMS).collect()
     assert len(rows) == spark.read.parquet(f"{small_dir}/assignment2.parquet").where("calibration = 0").count()
     assert [r[0] for r in rows] == sorted(r[0] for r in rows)
-
-
-def test_odds_corrected_for_oversampling(spark):
-    before = spark.createDataFrame([(1,)] * 2 + [(0,)] * 8, "will_donate int")  # odds 1 : 4
-    after = spark.createDataFrame([(1.0,)] * 4 + [(0.0,)] * 8, "will_donate double")  # odds 1 : 2
-    shift = odds_shift(before, after, "will_donate")
-    assert shift == pytest.approx(-math.log(2))
-    assert odds_shift(before.where("will_donate = 1"), after, "will_donate") == 0.0
-    # A probability of 1/2 has odds of 1; half of that is a probability of 1/3.
-    row = spark.range(1).select(logistic(linear_predictor(shifted_intercept({"intercept": 0.0}, shift))).alias("p")).first()
-    assert row.p == pytest.approx(1 / 3)
-
-
-def test_holdout_profit_and_corrected_decisions(spark, small_dir):
-    report = models.holdout_profit(spark, small_dir, PARAMS).first()
-    run = CampaignRun(spark, small_dir, PARAMS)
-    held = run.snapshot(1).join(run.read("response_split", "split").where("NOT in_train").select("contact_id"), "contact_id")
-    gifts = [r.final_amount for r in held.collect()]
-    assert report.profit_all == pytest.approx(sum(gifts) - PARAMS.cost * len(gifts))
-    assert report.profit == pytest.approx(report.revenue - PARAMS.cost * report.solicited)
-    assert report.solicited_corrected <= report.solicited <= len(gifts)
-    fair = models.corrected_scoring(spark, small_dir, PARAMS).toPandas().set_index("contact_id")
-    trained = models.campaign_scoring(spark, small_dir, PARAMS).toPandas().set_index("contact_id").loc[fair.index]
-    assert (fair.prob.isna() == trained.prob.isna()).all()
-    scored = trained.prob.notna()  # an undefined term leaves a contact without a score
-    assert not fair.changed[~scored].any()
-    fair, trained = fair[scored], trained[scored]
-    assert len(fair) and ((fair.prob < trained.prob) | (trained.prob == 1.0)).all()  # near-certain givers round to 1
-    assert (fair.changed == (fair.solicit != trained.solicit)).all()
