@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WINDOW, STEP = 16, 8  # words in a window, and from one window to the next
-LEVELS = 8  # savings of 1 to 8 bytes are counted apart
+THRESHOLDS = np.array([1, 2, 3, 4, 5, 6, 8, 12])  # bytes saved, from which windows are counted
 FRAGMENTS = (5, 8)  # bytes of the fragments that tell toxic text from ordinary text
 _PLAIN = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -41,7 +41,7 @@ def words_of(text: str | None) -> list[bytes]:
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(
-        window_log=18, hash_log=17, chain_log=18, search_log=4, min_match=4,
+        window_log=18, hash_log=17, chain_log=18, search_log=7, min_match=4,
         target_length=64, strategy=zstandard.STRATEGY_BTLAZY2, write_content_size=0,
     )
     shared = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -135,7 +135,7 @@ def different_texts(texts: list[bytes]) -> list[bytes]:
 class ToxicityModel:
     ordinary: bytes
     toxic: bytes
-    weights: np.ndarray = field(default_factory=lambda: np.zeros(2 * LEVELS + 2))
+    weights: np.ndarray = field(default_factory=lambda: np.zeros(2 * len(THRESHOLDS) + 2))
 
     def __getstate__(self):
         return {k: v for k, v in self.__dict__.items() if k != "_compressors"}
@@ -155,8 +155,7 @@ class ToxicityModel:
 
     def features(self, text: str | None) -> np.ndarray:
         saved = self.savings(text)
-        counts = np.bincount(np.clip(saved, 0, LEVELS), minlength=LEVELS + 1)[1:]
-        counts = np.cumsum(counts[::-1])[::-1]
+        counts = len(saved) - np.searchsorted(np.sort(saved), THRESHOLDS)
         return np.concatenate([[1.0], np.log1p(counts), counts / math.sqrt(len(saved) + 1), [math.log1p(len(saved))]])
 
     def score(self, text: str | None) -> float:

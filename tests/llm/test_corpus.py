@@ -82,6 +82,17 @@ def test_toxicity_on_unseen_texts(spark):
     assert 0 <= model.score(None) <= 1 and 0 <= toxicity.train(table.limit(0), table.limit(0)).score("a") <= 1
 
 
+def test_toxicity_of_new_wording(spark):
+    """Invented insults are learnt with some endings and met with others."""
+    draw = np.random.default_rng(5)
+    plain = [f"{a}{b}{c}" for a in ("ta", "ri", "mo", "du") for b in ("len", "dor", "pi") for c in ("s", "na", "x", "fel")]
+    insult = lambda endings: f"{draw.choice(['frumpbucket', 'gnashwort'])}{draw.choice(endings)}"
+    text = lambda bad, endings: " ".join(draw.permutation([*draw.choice(plain, 80), *(insult(endings) for _ in range(3 * bad))]))
+    learnt = [(text(k % 3 == 0, ["ish", "ly", "ed"]), int(k % 3 == 0)) for k in range(400)]
+    model = toxicity.fit([t for t, _ in learnt], [y for _, y in learnt])
+    assert all((model.score(text(bad, ["ing", "ness", "os"])) > 0.5) == bool(bad) for bad in [0, 1] * 50)
+
+
 def test_toxicity_keeps_the_shares_of_all_labels(spark):
     docs = [(k, f"word {k % 7}", int(k % 20 == 0)) for k in range(8000)]  # the texts say nothing about the label
     table = spark.createDataFrame(docs, "doc_id long, text string, toxic int")
