@@ -16,6 +16,7 @@ become one column expression.  Offsets count code points; ends are exclusive.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier
@@ -29,7 +30,7 @@ from donorcast.sources.storage import checkpoint_root
 PATTERNS = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
-    "card": r"(?<![0-9])[0-9](?:[ -]?[0-9])++",
+    "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,}+",  # shorter runs are no cards, and none is entered midway
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 # A cheap test that every text with a valid match passes.
@@ -40,9 +41,21 @@ GENERATORS = {
     r"(?<=[:=] ?[\"'])[^\s\"']{6,}+": "[:=] ?[\"']",
 }
 ANNOUNCED = r"(?i)(?:token|secret|passw|pwd|api.?key|credential|auth)[a-z]*[^A-Za-z]*$"
+_BLOCK = 512
 EMPTY = "array<struct<start:int,end:int,found:string,before:string>>"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(items: Column) -> Column:
+    """An array in pieces of ``_BLOCK``; appending within a piece keeps long arrays from being copied for each item."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(_BLOCK))
+    return F.transform(starts, lambda k: F.slice(items, k, _BLOCK))
+
+
 def _located(text: Column, pattern: str) -> Column:
     """Every match with its place and up to 24 characters before it."""
     whole = F.lit(rf"(?s)(.*?)({pattern}|\z)")
@@ -54,7 +67,12 @@ def _located(text: Column, pattern: str) -> Column:
         match = F.struct(start.alias("start"), end.alias("end"), pair["found"].alias("found"), F.right(pair["before"], F.lit(24)).alias("before"))
         return F.struct(end.alias("at"), F.when(end > start, F.concat(done["spans"], F.array(match))).otherwise(done["spans"]).alias("spans"))
 
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.array().cast(EMPTY).alias("spans")), step)["spans"]
+    def block(done: Column, some: Column) -> Column:
+        found = F.aggregate(some, F.struct(done["at"].alias("at"), F.array().cast(EMPTY).alias("spans")), step)
+        return _once(found, lambda f: F.struct(f["at"].alias("at"), F.concat(done["spans"], F.array(f["spans"])).alias("spans")))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{EMPTY}>").alias("spans"))
+    return _once(pairs, lambda p: F.flatten(F.aggregate(_blocks(p), start, block)["spans"]))
 
 
 def _digits(found: Column) -> Column:
@@ -197,13 +215,26 @@ def redact(text: Column, kinds: list[str]) -> Column:
         name = F.lit(f"[{kind.upper()}]").alias("tag")
         return F.transform(kind, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), name))
 
-    tagged = F.array_sort(F.concat(*map(tag, kinds)))
+    def masked(tagged: Column) -> Column:
+        parts = lambda at: F.struct(at.alias("at"), F.array().cast("array<string>").alias("parts"))
+
+        def block(done: Column, some: Column) -> Column:
+            """The text from the end of the last block to that of this one, cut out once."""
+            first = done["at"]
+            last = F.greatest(first, F.array_max(F.transform(some, lambda s: s["end"])))
+
+            def step(piece: Column) -> Callable[[Column, Column], Column]:
+                def one(so_far: Column, span: Column) -> Column:
+                    between = F.substring(piece, so_far["at"] - first + 1, span["start"] - so_far["at"])
+                    more = F.when(span["start"] >= so_far["at"], F.concat(so_far["parts"], F.array(between, span["tag"]))).otherwise(so_far["parts"])
+                    return F.struct(F.greatest(so_far["at"], span["end"]).alias("at"), more.alias("parts"))
+                return one
 
-    def step(done: Column, span: Column) -> Column:
-        between = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        parts = F.when(span["start"] >= done["at"], F.concat(done["parts"], F.array(between, span["tag"]))).otherwise(done["parts"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), parts.alias("parts"))
+            joined = _once(F.substring(text, first + 1, last - first), lambda piece: F.array_join(F.aggregate(some, parts(first), step(piece))["parts"], ""))
+            return F.struct(last.alias("at"), F.concat(done["parts"], F.array(joined)).alias("parts"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    finish = lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))
-    return F.when(F.size(tagged) > 0, F.aggregate(tagged, start, step, finish)).otherwise(text)
+        finish = lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))
+        return F.aggregate(_blocks(tagged), parts(F.lit(0)), block, finish)
+
+    tagged = F.array_sort(F.concat(*map(tag, kinds)))
+    return F.when(F.size(tagged) > 0, _once(tagged, masked)).otherwise(text)

@@ -99,6 +99,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in base),
         F.sha2(F.array_join(sure, ","), 256).alias("base_sha256"),
         F.array_join(F.concat(sure, written("secret")), ",").alias("spans"),
+        sum((F.size(kind) for kind in [*base, "secret"]), F.lit(0)).cast("long").alias("n_spans"),
     )
 
 

@@ -92,3 +92,13 @@ def test_redaction(spark):
     rows = pii.find_spans(spark.createDataFrame([(text,), ("clean",), (None,)], "text string"), None)
     masked = [r[0] for r in rows.select(pii.redact(F.col("text"), [*pii.PATTERNS, "secret"])).collect()]
     assert masked == ["é mail [EMAIL] or [PHONE], [IP]!", "clean", None]
+
+
+def test_many_numbers_in_one_text(spark):
+    """A made-up log of 200,000 numbers; every twentieth is a valid card number."""
+    numbers = ["4111 1111 1111 1111," if k % 20 == 0 else f"{k}," for k in range(200_000)]
+    text = "; ".join(numbers)
+    found = pii.find_spans(spark.createDataFrame([(1, text)], "doc_id long, text string"), None)
+    row = found.select("card", pii.redact(F.col("text"), ["card"]).alias("masked")).first()
+    assert len(row.card) == 10_000 and all(text[s.start : s.end] == "4111 1111 1111 1111" for s in row.card)
+    assert row.masked == text.replace("4111 1111 1111 1111", "[CARD]")
