@@ -35,18 +35,21 @@ _FOLD[65:91] = np.arange(97, 123)
 
 @dataclass
 class LanguageFilter:
-    """Slots of language masks, with each language's false-positive rate."""
+    """Slots of language masks, with each language's false-positive rate.
+
+    A mask holds 64 languages; each further 64 have a row of slots of their own.
+    """
 
     languages: list[str]
-    slots: np.ndarray  # uint64, a power of two long
+    slots: np.ndarray  # uint64, a row for each 64 languages, a power of two wide
     false_positives: np.ndarray
 
     def contained_in(self, grams: np.ndarray) -> np.ndarray:
-        """For each n-gram, the mask of the languages that contain it."""
-        shift = np.uint32(33 - len(self.slots).bit_length())
-        masks = self.slots[(grams * _MULTIPLIERS[0]) >> shift]
+        """For each n-gram, the masks of the languages that contain it, one row for each 64 languages."""
+        shift = np.uint32(33 - self.slots.shape[1].bit_length())
+        masks = self.slots[:, (grams * _MULTIPLIERS[0]) >> shift]
         for m in _MULTIPLIERS[1:]:
-            masks &= self.slots[(grams * m) >> shift]
+            masks &= self.slots[:, (grams * m) >> shift]
         return masks
 
     def predict(self, text: str | None) -> tuple[str, float]:
@@ -58,7 +61,7 @@ class LanguageFilter:
             masks = self.contained_in(grams)
             total += len(grams)
             for k in range(len(hits)):
-                hits[k] += np.count_nonzero(masks & np.uint64(1 << k))
+                hits[k] += np.count_nonzero(masks[k // 64] & np.uint64(1 << k % 64))
         shares = (hits / max(total, 1) - self.false_positives) / (1 - self.false_positives)
         best = int(np.argmax(shares))
         return self.languages[best], float(min(max(shares[best], 0.0), 1.0))
@@ -77,19 +80,17 @@ def text_grams(text: str):
 
 
 def fit_filter(samples: dict[str, list[str]], grams_per_language: int = 8000, slot_bits: int = 18) -> LanguageFilter:
-    """Insert each language's most frequent n-grams.  At most 64 languages fit a mask."""
+    """Insert each language's ``grams_per_language`` most frequent n-grams."""
     languages = sorted(samples)
-    if len(languages) > 64:
-        raise ValueError(f"{len(languages)} languages: a mask holds 64")
-    slots = np.zeros(1 << slot_bits, np.uint64)
+    slots = np.zeros((-(-len(languages) // 64), 1 << slot_bits), np.uint64)
     shift = np.uint32(32 - slot_bits)
     for k, language in enumerate(languages):
         grams = np.concatenate([np.zeros(0, np.uint32)] + [g for text in samples[language] for g in text_grams(text)])
         values, counts = np.unique(grams, return_counts=True)
         values = values[np.lexsort((values, -counts))][:grams_per_language]
         for m in _MULTIPLIERS:
-            slots[(values * m) >> shift] |= np.uint64(1 << k)
-    filled = np.array([np.count_nonzero(slots & np.uint64(1 << k)) for k in range(len(languages))]) / len(slots)
+            slots[k // 64, (values * m) >> shift] |= np.uint64(1 << k % 64)
+    filled = np.array([np.count_nonzero(slots[k // 64] & np.uint64(1 << k % 64)) for k in range(len(languages))]) / (1 << slot_bits)
     return LanguageFilter(languages, slots, filled ** len(_MULTIPLIERS))
 
 
@@ -102,7 +103,7 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang", docum
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
     rows = rows.withColumn("hash", F.xxhash64("text"))
-    counts = {r.lang: r["count"] for r in rows.select("lang", "hash").distinct().groupBy("lang").count().limit(65).collect()}
+    counts = {r.lang: r["count"] for r in rows.select("lang", "hash").distinct().groupBy("lang").count().collect()}
     if not counts:
         return fit_filter({})
     # Twice the wanted share by hash, then the exact number: few texts move.

@@ -50,29 +50,31 @@ def hilbert_index(point: tuple[int, ...], bits: int) -> int:
     return index
 
 
-def _as_number(rows: DataFrame, column: str) -> Column:
-    """An order-preserving number; for text, the six bytes after the prefix that all values share."""
-    if not isinstance(rows.schema[column].dataType, T.StringType):
-        return F.col(column).cast("double")
-    low, high = rows.agg(F.min(column), F.max(column)).first()
-    shared = 0
-    for a, b in zip((low or "").encode(), (high or "").encode()):
-        if a != b:
-            break
-        shared += 1
-    code = F.rpad(F.hex(F.substring(F.col(column).cast("binary"), shared + 1, 6)), 12, "0")
-    return F.conv(code, 16, 10).cast("double")
+def _text_cuts(rows: DataFrame, column: str, levels: int) -> list[str]:
+    """Values of a text column that cut its rows into about ``levels`` equal parts, in order.
+
+    The distinct values, with their numbers of rows, are dealt into ranges; each
+    range sends its first value and its sum.
+    """
+    values = rows.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    ranges = values.repartitionByRange(8 * levels, "value").groupBy(F.spark_partition_id()).agg(F.min("value").alias("first"), F.sum("n").alias("n"))
+    found = ranges.orderBy("first").collect()
+    total, before, cuts = sum(r.n for r in found), 0, {}
+    for r in found:
+        cuts.setdefault(before * levels // total, r.first)  # the first range that begins at or after each part
+        before += r.n
+    return [value for part, value in cuts.items() if part]
 
 
 def _levels(rows: DataFrame, columns: list[str], bits: int) -> list[Column]:
     """For each column, the level from 0 to 2^bits - 1; null is level 0."""
-    numbers = [_as_number(rows, c) for c in columns]
+    text = {c for c in columns if isinstance(rows.schema[c].dataType, T.StringType)}
     cuts = [k / 2**bits for k in range(1, 2**bits)]
-    bounds = rows.agg(*(F.percentile_approx(n, cuts, 2000).alias(f"b{k}") for k, n in enumerate(numbers))).first()
-    return [
-        F.coalesce(sum((n > float(b)).cast("int") for b in sorted(set(bounds[k] or []))) + F.lit(0), F.lit(0))
-        for k, n in enumerate(numbers)
-    ]
+    numbers = [c for c in columns if c not in text]
+    bounds = rows.agg(F.count(F.lit(1)), *(F.percentile_approx(F.col(c).cast("double"), cuts, 2000).alias(c) for c in numbers)).first()
+    above = {c: [F.col(c).cast("double") > float(b) for b in sorted(set(bounds[c] or []))] for c in numbers}
+    above |= {c: [F.col(c) >= value for value in _text_cuts(rows, c, 2**bits)] for c in text}
+    return [F.coalesce(sum((test.cast("int") for test in above[c]), F.lit(0)), F.lit(0)) for c in columns]
 
 
 def hilbert_shards(rows: DataFrame, columns: list[str], order: list[str], shards: int, bits: int = 4) -> DataFrame:

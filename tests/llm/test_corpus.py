@@ -70,6 +70,14 @@ def test_language_learns_different_texts(spark):
     assert all(model.predict(text) == ("en", 1.0) for text in {text for text, _ in rows})
 
 
+def test_more_languages_than_a_mask_holds():
+    """Seventy invented languages, each with words of its own."""
+    draw = np.random.default_rng(2)
+    words = {f"l{k:02d}": ["".join(chr(97 + c) for c in draw.integers(0, 26, 7)) for _ in range(30)] for k in range(70)}
+    model = language.fit_filter({name: [" ".join(own)] for name, own in words.items()})
+    assert all(model.predict(" ".join(own[:9]))[0] == name for name, own in words.items())
+
+
 def test_toxicity_on_unseen_texts(spark):
     draw = np.random.default_rng(4)
     plain = [f"{a}{b}{c}" for a in ("ta", "ri", "mo") for b in ("len", "dor", "pi") for c in ("s", "na", "x")]
@@ -127,6 +135,17 @@ def test_shards(spark):
     assert sharding.hilbert_shards(docs.limit(0), ["source", "size"], ["doc_id"], 8).count() == 0
 
 
+def test_shards_by_long_similar_names(spark):
+    """One outlier must not make all other names equal: readers can still skip most shards by name."""
+    rows = [(k, f"https://example.org/a/long/path/{k * 37 % 1600:05d}", k * 61 % 997) for k in range(1600)] + [(1600, "zebra", 5), (1601, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    placed = sharding.hilbert_shards(docs, ["source", "size"], ["doc_id"], 16).where("doc_id < 1600").toPandas()
+    for column in ("source", "size"):
+        ranges = placed.groupby("shard")[column].agg(["min", "max"])
+        held = [((ranges["min"] <= value) & (value <= ranges["max"])).sum() for value in placed[column]]
+        assert np.mean(held) <= 6, (column, np.mean(held))
+
+
 def test_fingerprints(spark):
     draw = np.random.default_rng(5)
     texts = ["", None, "é😀", "short", *(" ".join(map(str, draw.integers(0, 10**6, 300))) for _ in range(40))]
