@@ -41,7 +41,7 @@ def words_of(text: str | None) -> list[bytes]:
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(
-        window_log=18, hash_log=17, chain_log=18, search_log=7, min_match=4,
+        window_log=18, hash_log=17, chain_log=18, search_log=5, min_match=4,
         target_length=64, strategy=zstandard.STRATEGY_BTLAZY2, write_content_size=0,
     )
     shared = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
