@@ -30,24 +30,42 @@ _GZIP = 16 + zlib.MAX_WBITS
 _HEADERS = {"page_id": b"warc-page-id", "type": b"warc-type", "refers_to": b"warc-refers-to-page-id", "digest": b"warc-payload-digest", "length": b"warc-payload-length"}
 
 
-def page_records(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
+def _with_original(rows: DataFrame, shared: DataFrame, least_bytes: int, broadcast_rows: int) -> DataFrame:
+    """Add ``original`` of the few digests in ``shared`` to the rows; only rows with such a digest may move.
+
+    Too many digests to broadcast become a bitmap of hashes with 32 bits for
+    each, 64 MB at most.  Rows outside it stay where they are.
+    """
+    n = shared.count()
+    if n <= broadcast_rows:
+        return rows.join(F.broadcast(shared), "digest", "left")
+    slot = F.pmod(F.xxhash64("digest"), F.lit(min(32 * n, 1 << 29)))
+    bits = shared.groupBy(F.bitmap_bucket_number(slot).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("_bits"))
+    at = F.bitmap_bit_position(slot).cast("int")
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    hit = F.coalesce(F.floor(byte / F.pow(F.lit(2), at % 8)) % 2 == 1, F.lit(False)) & (F.col("size") >= least_bytes)
+    marked = rows.withColumn("_bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(bits), "_bucket", "left").withColumn("_hit", hit)
+    marked = marked.select(*rows.columns, "_hit")
+    alone = marked.where("NOT _hit").withColumn("original", F.lit(None).cast(shared.schema["original"].dataType))
+    return alone.unionByName(marked.where("_hit").join(shared, "digest", "left")).drop("_hit")
+
+
+def page_records(pages: DataFrame, least_bytes: int = 1000, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """One WARC record, as bytes without the closing blank lines, per row ``(page_id, url, html)``.
 
     Among records with equal payloads of at least ``least_bytes`` bytes, the one
     with the largest page_id is a response and the others revisit it without a
     payload; rows that repeat that page_id are responses too.  A null page_id
     never names a response unless all equal payloads lack one.  A null html is
-    an empty payload.
+    an empty payload.  Payloads stay where they are; only if more than
+    ``broadcast_rows`` of them occur repeatedly, their copies are shuffled.
     """
     checkpoint_root(pages.sparkSession)
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     rows = pages.select("page_id", "url", payload.alias("payload"))
     rows = rows.withColumns({"size": F.octet_length("payload"), "digest": F.sha1("payload")})
     shared = rows.where(F.col("size") >= least_bytes).groupBy("digest").agg(F.max("page_id").alias("original"), F.count(F.lit(1)).alias("n"))
-    shared = shared.where("n > 1").drop("n").checkpoint()
-    if shared.count() <= BROADCAST_ROWS:  # else the payloads have to move
-        shared = F.broadcast(shared)
-    rows = rows.join(shared, "digest", "left")
+    rows = _with_original(rows, shared.where("n > 1").drop("n").checkpoint(), least_bytes, broadcast_rows)
     revisit = F.coalesce(~F.col("page_id").eqNullSafe(F.col("original")) & F.col("original").isNotNull(), F.lit(False))
     content = F.when(revisit, F.lit(b"")).otherwise(F.col("payload"))
     kept = F.when(revisit, 0).otherwise(F.col("size"))

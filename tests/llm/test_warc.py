@@ -21,11 +21,11 @@ ROWS = [  # invented pages
 ]
 
 
-@pytest.fixture(scope="module")
-def archives(spark, tmp_path_factory):
+@pytest.fixture(scope="module", params=[0, 1000])  # copies moved to their digest, or digests sent to the pages
+def archives(request, spark, tmp_path_factory):
     base = str(tmp_path_factory.mktemp("warc"))
     pages = spark.createDataFrame(ROWS, "page_id long, url string, html string").repartition(2)
-    warc.write_archives(warc.page_records(pages), f"{base}/streams")
+    warc.write_archives(warc.page_records(pages, broadcast_rows=request.param), f"{base}/streams")
     warc.normalise(spark, f"{base}/streams", f"{base}/out", archive_bytes=2000)
     return f"{base}/out"
 
@@ -60,3 +60,13 @@ def test_no_pages(spark, tmp_path):
     warc.write_archives(warc.page_records(pages), f"{tmp_path}/streams")
     warc.normalise(spark, f"{tmp_path}/streams", f"{tmp_path}/out")
     assert spark.read.parquet(f"{tmp_path}/out/index").count() == 0
+
+
+def test_only_repeated_payloads_move(spark):
+    pages = spark.range(3000).selectExpr("id AS page_id", "'u' AS url", "repeat(cast(id % 2900 AS string), 1000) AS html")
+    found = {}
+    for limit in (0, 1000):
+        records = warc.page_records(pages, broadcast_rows=limit)
+        found[limit] = sorted(bytes(r.record) for r in records.collect())
+    assert found[0] == found[1000]
+    assert sum(b"WARC-Type: revisit" in r for r in found[0]) == 100
