@@ -35,25 +35,46 @@ def unit_vector(values: list | None) -> np.ndarray | None:
     return vector / np.linalg.norm(vector)
 
 
-def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, keep: int) -> np.ndarray:
-    """For each vector, its nearest pivots in order."""
-    return np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :keep]
-
-
-def spaced_pivots(sample: np.ndarray, cosine: float) -> np.ndarray:
+def pivot_groups(pivots: np.ndarray) -> list[np.ndarray]:
+    """Numbers of the pivots nearest to each of the first few, about as many groups as pivots in a group."""
+    home = np.argmax(pivots @ pivots[: math.isqrt(len(pivots))].T, axis=1)
+    return [np.flatnonzero(home == k) for k in range(home.max() + 1)]
+
+
+def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, groups: list[np.ndarray], keep: int, visits: int = 32) -> np.ndarray:
+    """For each vector, its nearest pivots in order, sought in the ``visits`` groups nearest to it."""
+    keep = min(keep, len(pivots))
+    visited = np.argsort(-(vectors @ pivots[: len(groups)].T), axis=1, kind="stable")[:, :visits]
+    best = np.full((len(vectors), keep), -np.inf)
+    names = np.zeros((len(vectors), keep), np.int64)
+    for k, group in enumerate(groups):
+        rows = np.flatnonzero((visited == k).any(axis=1))
+        cosines = np.hstack([best[rows], vectors[rows] @ pivots[group].T])
+        known = np.hstack([names[rows], np.broadcast_to(group, (len(rows), len(group)))])
+        order = np.argsort(-cosines, axis=1, kind="stable")[:, :keep]
+        best[rows], names[rows] = np.take_along_axis(cosines, order, 1), np.take_along_axis(known, order, 1)
+    return names
+
+
+def spaced_pivots(sample: np.ndarray, cosine: float, block: int = 1024) -> np.ndarray:
     """The vectors of a sample without those that reach ``cosine`` with an earlier one kept.
 
     Otherwise a crowded region would hold so many pivots that its members rarely share any.
     """
-    near = sample @ sample.T >= cosine
-    kept: list[int] = []
-    for k in range(len(sample)):
-        if not near[k, kept].any():
-            kept.append(k)
-    return sample[kept]
-
-
-def near_vectors(rows: DataFrame, cosine: float = 0.9, prefix: int = 8, shared: int = 2, block_rows: int = 1024, max_pivots: int = 1024) -> DataFrame:
+    kept = sample[:0]
+    for start in range(0, len(sample), block):
+        part = sample[start : start + block]
+        part = part[~(part @ kept.T >= cosine).any(axis=1)]
+        near = part @ part.T >= cosine
+        fresh: list[int] = []
+        for k in range(len(part)):
+            if not near[k, fresh].any():
+                fresh.append(k)
+        kept = np.concatenate([kept, part[fresh]])
+    return kept
+
+
+def near_vectors(rows: DataFrame, cosine: float = 0.9, prefix: int = 8, shared: int = 2, block_rows: int = 1024) -> DataFrame:
     """Link the vectors ``(vec_id, embedding)`` with a cosine of at least ``cosine``.
 
     Returns per input row: vec_id, n_links (other rows linked directly),
@@ -61,8 +82,9 @@ def near_vectors(rows: DataFrame, cosine: float = 0.9, prefix: int = 8, shared:
     own).  Null, zero and non-finite vectors, and vectors of different lengths,
     link with nothing.  ``prefix`` nearest pivots describe a vector and
     candidates share ``shared`` of them.  The pivots are a sample of about four
-    times the square root of the number of vectors, ``max_pivots`` at most,
-    without those closer to another than 1.4 times the distance of a link; the
+    times the square root of the number of vectors, without those closer to
+    another than 1.4 times the distance of a link.  So lists grow as slowly as
+    the pivots do, which every task holds (40,000 for 100 million vectors); the
     index holds every vector.
     """
     spark = rows.sparkSession
@@ -82,11 +104,15 @@ def near_vectors(rows: DataFrame, cosine: float = 0.9, prefix: int = 8, shared:
     entries = units.where("same IS NOT NULL AND vec_id IS NOT NULL").groupBy("same").agg(
         F.min("vec_id").alias("entry"), F.count(F.lit(1)).alias("copies"), F.first("width").alias("width"), F.first("vector").alias("vector")
     ).checkpoint()
-    sample = entries.orderBy("same").limit(min(max_pivots, 4 * math.isqrt(entries.count()) + 1)).select("width", "vector").collect()
-    pivots: dict[int, np.ndarray] = {}
+    n = entries.count()
+    share = (4 * math.isqrt(n) + 1) / max(n, 1)
+    drawn_below = f"{int(share * 16**8):08x}" if share < 1 else "g"  # "same" is a hash in hexadecimal digits
+    sample = sorted(entries.where(F.col("same") < drawn_below).select("same", "width", "vector").collect())
+    pivots: dict[int, tuple[np.ndarray, list[np.ndarray]]] = {}
     for width in {r.width for r in sample}:
         drawn = np.stack([np.frombuffer(r.vector) for r in sample if r.width == width])
-        pivots[width] = spaced_pivots(drawn, 2 * cosine - 1)  # twice the squared distance of a link
+        spaced = spaced_pivots(drawn, 2 * cosine - 1)  # twice the squared distance of a link
+        pivots[width] = spaced, pivot_groups(spaced)
     known = spark.sparkContext.broadcast(pivots)
 
     @F.pandas_udf("array<int>")
@@ -96,7 +122,7 @@ def near_vectors(rows: DataFrame, cosine: float = 0.9, prefix: int = 8, shared:
             if width in known.value:
                 for start in range(0, len(at), 4096):
                     part = at[start : start + 4096]
-                    nearest = nearest_pivots(np.stack([np.frombuffer(v) for v in vectors[part]]), known.value[width], prefix)
+                    nearest = nearest_pivots(np.stack([np.frombuffer(v) for v in vectors[part]]), *known.value[width], prefix)
                     out[part] = pd.Series(list(nearest), index=part)
         return out
 
@@ -107,10 +133,11 @@ def near_vectors(rows: DataFrame, cosine: float = 0.9, prefix: int = 8, shared:
     def compare(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
         keys, copies = part["entry"].to_numpy(), part["copies"].to_numpy()
         vectors = np.stack([np.frombuffer(v) for v in part["vector"]])
-        nearest = np.stack(part["nearest"].to_list())
-        marks = np.zeros((len(part), nearest.max() + 1), np.float32)
+        names, nearest = np.unique(np.stack(part["nearest"].to_list()), return_inverse=True)
+        nearest = nearest.reshape(len(part), -1)
+        marks = np.zeros((len(part), len(names)), np.float32)
         np.put_along_axis(marks, nearest, 1, axis=1)
-        pivot = int(key[0].split(":")[1])
+        pivot = np.searchsorted(names, int(key[0].split(":")[1]))
         linked = marks @ marks.T >= min(shared, nearest.shape[1])
         linked &= marks[:, :pivot] @ marks[:, :pivot].T == 0  # else an earlier list has the pair
         linked &= vectors @ vectors.T >= cosine

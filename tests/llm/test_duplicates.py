@@ -3,7 +3,7 @@
 import numpy as np
 
 from donorcast.llm.minhash import near_duplicates
-from donorcast.llm.vectors import near_vectors
+from donorcast.llm.vectors import near_vectors, nearest_pivots, pivot_groups, spaced_pivots
 
 
 def components(ids, linked):
@@ -71,3 +71,19 @@ def test_embeddings_in_a_crowded_region(spark):
         true = (vectors @ vectors.T >= 0.9).sum() - len(vectors)
         rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
         assert 0.9 * true <= near_vectors(rows).agg({"n_links": "sum"}).first()[0] <= true
+
+
+def test_pivots_found_through_groups():
+    draw = np.random.default_rng(4)
+    pivots = draw.normal(size=(4000, 32)) + 2 * draw.normal(size=(50, 32))[draw.integers(0, 50, 4000)]
+    pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
+    groups = pivot_groups(pivots)
+    assert sorted(np.concatenate(groups)) == list(range(4000))
+    vectors = pivots[:500] + draw.normal(size=(500, 32)) * 0.05
+    exact = np.argsort(-(vectors @ pivots.T), axis=1)[:, :8]
+    assert (nearest_pivots(vectors, pivots, groups, 8, visits=len(groups)) == exact).all()
+    some = nearest_pivots(vectors, pivots, groups, 8)
+    assert np.mean([len(set(a) & set(b)) / 8 for a, b in zip(some, exact)]) > 0.95
+    spaced = spaced_pivots(pivots, 0.8, block=300)
+    near = spaced @ spaced.T >= 0.8
+    assert near.sum() == len(spaced) and ((pivots @ spaced.T >= 0.8).any(axis=1)).all()
