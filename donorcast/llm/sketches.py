@@ -74,8 +74,9 @@ def with_next_text(docs: DataFrame, rows_per_range: int = 50_000) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.col("doc_id").cast("double"), F.lit(float("-inf"))).alias("_key"))
     wanted = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(docs.count() / rows_per_range))
-    cuts = docs.agg(F.percentile_approx("_key", [k / wanted for k in range(1, wanted)] or [0.5], 20 * wanted)).first()[0]
-    cuts = sorted({c for c in cuts or [] if math.isfinite(c)}) or [0.0]
+    ordered = docs.select("_key").repartitionByRange(wanted, "_key").withColumn("_part", F.spark_partition_id())
+    starts = sorted(r.start for r in ordered.groupBy("_part").agg(F.min("_key").alias("start")).collect())  # one per range
+    cuts = [c for c in starts[1:] if math.isfinite(c)] or [0.0]
     ranged = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_key", outputCol="_range").transform(docs)
     ranged = ranged.withColumn("_range", F.col("_range").cast("int"))
     firsts = [tuple(r) for r in ranged.groupBy("_range").agg(F.min("_key")).orderBy("_range").collect()]
