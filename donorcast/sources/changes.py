@@ -49,7 +49,7 @@ class ChangeTable:
 
     def _load(self, paths: list[str]) -> DataFrame:
         if not paths:
-            return self.spark.createDataFrame([], self._stored)
+            return self.spark.range(0).where("false").select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self._stored))
         return self.spark.read.schema(self._stored).parquet(*paths)
 
     def read(self, before: int | None = None) -> DataFrame:

@@ -9,8 +9,9 @@ double-applying rows:
   ``ChangeTable``: a batch writes only the rows that it adds or replaces, a
   replayed batch is a no-op, and seen keys are looked up in the table itself,
   so no state grows in memory.
-* Derived tables are recomputed only for the keys (contacts or days) the
-  batch touches, including the keys of payment versions the batch supersedes.
+* Giving totals follow from sums by contact and day, which a batch adjusts
+  by the payments it adds and the versions it supersedes.
+* Feature rows are recomputed only for the spine contacts that a batch touches.
 
 ``*_stream_ingest``-style entry points take the folder holding the feed
 files; the feed of a table ``acts`` is every file, or folder of part files,
@@ -164,15 +165,18 @@ DAILY_SCHEMA = T.StructType(
 )
 
 
-def contact_giving(clean: DataFrame, gift_type: str = "DO") -> DataFrame:
-    """Per contact: clean payments, gifts with an amount, their total, last payment date."""
-    gift = (norm_code("act_type_id") == F.lit(gift_type)) & F.col("amount").isNotNull()
-    return clean.groupBy("contact_id").agg(
-        F.count(F.lit(1)).alias("acts"),
-        F.count_if(gift).alias("gifts"),
-        F.sum(F.when(gift, F.col("amount"))).cast(MONEY_SUM).alias("gift_total"),
-        F.max("act_date").alias("last_act_date"),
-    )
+# Payments of one contact, day and type: a history that corrections adjust without reading the payments again.
+GIVING_DAYS_SCHEMA = T.StructType(
+    [
+        T.StructField("contact_id", T.LongType()),
+        T.StructField("act_date", T.DateType()),
+        T.StructField("act_type", T.StringType()),
+        T.StructField("acts", T.LongType()),
+        T.StructField("priced", T.LongType()),
+        T.StructField("total", MONEY_SUM),
+    ]
+)
+_DAY_KEYS = ["contact_id", "act_date", "act_type"]
 
 
 def _day_type(params: CampaignParams):
@@ -184,27 +188,53 @@ def _day_type(params: CampaignParams):
     )
 
 
-def daily_giving(clean: DataFrame, params: CampaignParams = DEFAULT_PARAMS) -> DataFrame:
+def _summed(days: DataFrame) -> DataFrame:
+    return days.groupBy(*_DAY_KEYS).agg(*(F.sum(c).cast(GIVING_DAYS_SCHEMA[c].dataType).alias(c) for c in ("acts", "priced", "total")))
+
+
+def giving_days(added: DataFrame, removed: DataFrame, params: CampaignParams = DEFAULT_PARAMS) -> DataFrame:
+    """What payments add to each contact, day and type, less what removed payments take away."""
+    signed = added.withColumn("acts", F.lit(1)).unionByName(removed.withColumn("acts", F.lit(-1)))
+    known = F.col("amount").isNotNull()
+    return _summed(signed.select(
+        "contact_id", "act_date", _day_type(params).alias("act_type"), "acts",
+        F.when(known, F.col("acts")).otherwise(0).alias("priced"), F.when(known, F.col("acts") * F.col("amount")).otherwise(0).alias("total"),
+    ))
+
+
+def contact_giving(days: DataFrame, params: CampaignParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per contact: clean payments, gifts with an amount, their total, last payment date."""
+    gift = (F.col("act_type") == F.lit(params.gift_type)) & (F.col("priced") > 0)
+    return days.groupBy("contact_id").agg(
+        F.sum("acts").alias("acts"),
+        F.coalesce(F.sum(F.when(gift, F.col("priced"))), F.lit(0)).alias("gifts"),
+        F.sum(F.when(gift, F.col("total"))).cast(MONEY_SUM).alias("gift_total"),
+        F.max("act_date").alias("last_act_date"),
+    )
+
+
+def daily_giving(days: DataFrame) -> DataFrame:
     """Per day and payment type (DO, PA or OTHER): payments, total, distinct payers."""
-    return clean.withColumn("act_type", _day_type(params)).groupBy("act_date", "act_type").agg(
-        F.count(F.lit(1)).alias("acts"),
-        F.sum("amount").cast(MONEY_SUM).alias("total_amount"),
-        F.count_distinct("contact_id").alias("contacts"),
+    return days.groupBy("act_date", "act_type").agg(
+        F.sum("acts").alias("acts"),
+        F.sum(F.when(F.col("priced") > 0, F.col("total"))).cast(MONEY_SUM).alias("total_amount"),
+        F.count(F.lit(1)).alias("contacts"),
     )
 
 
 def _stream_derived(
     spark: SparkSession, feed_dir: str, out_dir: str, schema: T.StructType, keys: list[str],
-    with_keys, derive, max_files_per_trigger: int | None,
+    derive, params: CampaignParams, max_files_per_trigger: int | None,
 ) -> DataFrame:
-    """Curated payments plus a table derived from them, both updated per micro-batch.
+    """Curated payments, their sums by contact and day, and a table derived from these sums.
 
-    ``with_keys(df)`` adds the key columns of the derived table to payment
-    rows; ``derive(rows)`` aggregates payment rows into derived rows.  Only
-    the keys of the batch rows and of the versions they replace are
-    recomputed.
+    Each micro-batch adds its payments to the sums and takes away the versions
+    that they replace.  ``derive(days)`` then rebuilds the derived rows of the
+    keys it touched, so a contact with a large share of all payments costs as
+    many rows as there are days.
     """
     curated = ChangeTable(spark, f"{out_dir}/curated", ACTS, ["id"])
+    days = ChangeTable(spark, f"{out_dir}/days", GIVING_DAYS_SCHEMA, _DAY_KEYS)
     derived = ChangeTable(spark, f"{out_dir}/table", schema, keys)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -214,10 +244,12 @@ def _stream_derived(
         curated.write(changed_acts(before, batch), batch_id)
         changed = curated.changes(batch_id)
         replaced = before.join(changed.select("id"), "id", "left_semi")
-        touched = (
-            with_keys(changed).select(*keys).unionByName(with_keys(replaced).select(*keys)).distinct()
-        )
-        fresh = derive(with_keys(curated.read()).join(touched, keys, "left_semi"))
+        change = giving_days(changed, replaced, params)
+        earlier = days.read(before=batch_id).join(change.select(*_DAY_KEYS), _DAY_KEYS, "left_semi")
+        sums = _summed(earlier.unionByName(change))
+        days.write(sums.where("acts > 0"), batch_id, gone=sums.where("acts = 0").select(*_DAY_KEYS))
+        touched = change.select(*keys).distinct()
+        fresh = derive(days.read().join(touched, keys, "left_semi"))
         derived.write(fresh, batch_id, gone=touched.join(fresh.select(*keys), keys, "left_anti"))
 
     stream = read_feed(spark, feed_dir, "acts", max_files_per_trigger)
@@ -231,8 +263,8 @@ def stream_contact_giving(
 ) -> DataFrame:
     """Running per-contact giving totals; corrections replace earlier versions."""
     return _stream_derived(
-        spark, feed_dir, out_dir, GIVING_SCHEMA, ["contact_id"], lambda df: df,
-        lambda rows: contact_giving(rows, params.gift_type), max_files_per_trigger,
+        spark, feed_dir, out_dir, GIVING_SCHEMA, ["contact_id"],
+        lambda days: contact_giving(days, params), params, max_files_per_trigger,
     )
 
 
@@ -248,8 +280,7 @@ def stream_daily_giving(
     """Per-day payment totals by type; late rows revise their own day."""
     return _stream_derived(
         spark, feed_dir, out_dir, DAILY_SCHEMA, ["act_date", "act_type"],
-        lambda df: df.withColumn("act_type", _day_type(params)),
-        lambda rows: daily_giving(rows.drop("act_type"), params), max_files_per_trigger,
+        daily_giving, params, max_files_per_trigger,
     )
 
 
@@ -331,7 +362,8 @@ def stream_feature_snapshot(
             changed = acts_store.changes(batch_id)
             replaced = acts_before.join(changed.select("id"), "id", "left_semi")
             sources = [changed, replaced, actions_store.changes(batch_id)]
-            touched = reduce(DataFrame.unionByName, [rows.select("contact_id") for rows in sources]).distinct()
+            touched = reduce(DataFrame.unionByName, [rows.select("contact_id") for rows in sources])
+            touched = assignment.select("contact_id").join(touched, "contact_id", "left_semi")  # so no history is read for others
             tables = CampaignTables(
                 contacts,
                 assignment.join(touched, "contact_id", "left_semi"),

@@ -1,5 +1,7 @@
+import datetime
 import os
 import tempfile
+from decimal import Decimal
 
 import duckdb
 
@@ -99,3 +101,23 @@ def test_feature_snapshot_stream_equals_batch(spark, odd_dir):
     tables = CampaignTables.load(spark, odd_dir)
     want = feature_table(tables, DEFAULT_PARAMS, with_calibration=True)
     assert_same_rows(got, want.toPandas(), ["contact_id"])
+
+
+def test_corrections_adjust_totals(spark, tmp_path):
+    """Made-up payments: a corrected amount, one moved to another contact and day, and one that loses its amount."""
+    kinds = "id long, contact_id long, amount decimal(12,2), act_date date, act_type_id string, loaded_at timestamp"
+    day = datetime.date(2018, 1, 1)
+    late = day + datetime.timedelta(days=9)
+    batches = [
+        [(1, 7, 10, day, "DO", 1), (2, 7, 20, late, "DO", 1), (3, 8, 5, day, "PA", 1), (4, 9, 8, day, "DO", 1)],
+        [(1, 7, 12, day, "DO", 2), (2, 8, 20, day, "DO", 2), (4, 9, None, day, "DO", 2), (3, 8, 99, day, "PA", 0)],
+    ]
+    feed = tmp_path / "feed"
+    for number, rows in enumerate(batches):
+        rows = [(i, c, a and Decimal(a), d, t, datetime.datetime(2018, 2, 1 + at)) for i, c, a, d, t, at in rows]
+        made = spark.createDataFrame(rows, kinds).selectExpr("*", *(f"cast(null AS string) AS {c}" for c in ("campaign_id", "payment_method_id", "channel_id")))
+        made.coalesce(1).write.parquet(str(feed / f"acts-{number}.parquet"))
+        contacts = jobs.stream_contact_giving(spark, str(feed), str(tmp_path / "contacts"))
+        days = jobs.stream_daily_giving(spark, str(feed), str(tmp_path / "days"))
+    assert sorted(map(tuple, contacts.collect())) == [(7, 1, 1, 12, day), (8, 2, 1, 20, day), (9, 1, 0, None, day)]
+    assert sorted(map(tuple, days.collect())) == [(day, "DO", 3, 32, 3), (day, "PA", 1, 5, 1)]
