@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from donorcast.operators.neighbours import _window_candidates, approximate_neighbours, exact_neighbours
+from donorcast.operators.neighbours import _blocks, _window_candidates, approximate_neighbours, exact_neighbours
 from donorcast.operators.sampling import assign_folds, stratified_split
 from donorcast.operators.smote import smote
 
@@ -128,3 +128,23 @@ def test_smote_laws(spark):
         lo, hi = sorted([pos[r["contact_id"]], pos[nb[r["contact_id"]]]])
         assert lo - 1e-12 <= r["x"] <= hi + 1e-12
         assert r["y"] == pytest.approx(10 * r["x"])  # all columns move by the same share
+
+
+def test_blocks_are_small_and_know_their_bounds(spark):
+    rng = random.Random(1)
+    rows = [(i, [float(rng.choice([0, 0, 0, 9])), rng.random(), 5.0, 0.001 * i]) for i in range(400)]
+    placed, boxes = _blocks(spark.createDataFrame(rows, "site bigint, x array<double>"), 4, 32)
+    members = {}
+    for r in placed.collect():
+        members.setdefault(r["block"], []).append(r["x"])
+    assert sum(map(len, members.values())) == 400 and max(map(len, members.values())) <= 32
+    assert {b["block"]: [(b[f"lo{i}"], b[f"hi{i}"]) for i in range(4)] for b in boxes} == {
+        block: [(min(c), max(c)) for c in zip(*xs)] for block, xs in members.items()
+    }
+
+
+def test_only_the_nearest_leave_a_window(spark):
+    df = spark.createDataFrame([(i, float(i), [float(i)]) for i in range(100)], "site bigint, p double, x array<double>")
+    got = sorted(tuple(r) for r in _window_candidates(df, ["p"], 5, 20, nearest=2).collect())
+    inner = [r for r in got if 0 < r[0] < 99]
+    assert len(got) == 200 and inner == [(i, j, 1.0) for i in range(1, 99) for j in (i - 1, i + 1)]
