@@ -163,3 +163,11 @@ def test_amount_jobs_on_campaign_rows_are_optimal(spark, small_dir):
     lam = 0.05 * max(abs(Z.T @ (y - y.mean())) / len(y)) / alpha
     slopes = np.linalg.lstsq(Z, fit - fit.mean(), rcond=None)[0]
     check(fit, np.where(np.abs(slopes) < 1e-9, 0.0, slopes), lam)
+
+
+def test_fold_models_start_from_the_models_on_all_rows(spark, monkeypatch):
+    evaluated, run = [], glm._binomial_pass
+    monkeypatch.setattr(glm, "_binomial_pass", lambda *a: evaluated.append(set(a[-1])) or run(*a))
+    glm.binomial_path(spark.createDataFrame(_data()), "y", TERMS, np.array([0.05, 0.01]), 1.0, fold="fold")
+    assert evaluated[0] == {-1}
+    assert sum(-1 not in e for e in evaluated) <= sum(-1 in e for e in evaluated)
