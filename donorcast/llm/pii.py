@@ -15,15 +15,15 @@ become one column expression.  Offsets count code points; ends are exclusive.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from donorcast.operators.ranking import stratified_ranks
 from donorcast.sources.storage import checkpoint_root
 
 # Possessive repeats and look-behinds keep long runs linear; they match the same spans.
@@ -152,39 +152,46 @@ def _with_spans(rows: DataFrame, text: str) -> DataFrame:
     return rows.withColumn("_candidates", F.concat(*proposed))
 
 
-def train(docs: DataFrame, text: str = "text", documents: int = 20_000, rows_per_label: int = 5000, precision: float = 0.9) -> CandidateModel | None:
-    """Fit the trees on the candidates of about ``documents`` documents.
+def candidate_counts(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The candidates of all documents: how many there are (``n``) of each label and features ``x``.
+
+    A quarter of each label, chosen by hash, is ``kept`` from training.
+    """
+    checkpoint_root(docs.sparkSession)
+    found = _with_spans(docs.select(text), text).select(F.explode("_candidates").alias("c"), F.concat(*(f"_{k}" for k in PATTERNS)).alias("sure"))
+    label = (F.col("c.before").rlike(ANNOUNCED) | _overlaps(F.col("c"), F.col("sure"))).cast("double")
+    rows = found.select(label.alias("label"), _features(F.col("c")).alias("x"), F.xxhash64("c").bitwiseXOR(F.lit(-(1 << 63))).alias("order"))
+    ranked = stratified_ranks(rows.checkpoint(), ["label"], "order", "x", name="at")
+    return ranked.groupBy("label", "x", (F.col("at") % 4 == 0).alias("kept")).agg(F.count(F.lit(1)).alias("n"))
 
-    The documents, and up to ``rows_per_label`` of their candidates of either
-    label, are chosen by hashes.
+
+def train(docs: DataFrame, text: str = "text", rows_per_label: int = 5000, precision: float = 0.9) -> CandidateModel | None:
+    """Fit the trees on the candidates of all documents.
+
+    A label with more than ``rows_per_label`` candidates weighs as much as so many, so
+    that the rarer label is not drowned.
 
     The threshold is the lowest from 0.5 at which the candidates above it, on a
-    quarter kept from training, reach ``precision``.  There a candidate counts as
-    many times as its label has candidates for each chosen one.  Returns None if candidates of one
+    quarter kept from training, reach ``precision``.  They must be as many as it
+    takes to expect one wrong among them, so that a few lucky ones do not decide.  Returns None if candidates of one
     label are missing or no threshold is good enough.
     """
-    checkpoint_root(docs.sparkSession)
-    every = math.ceil(docs.count() / documents) or 1
-    sample = docs.select(text).where(F.pmod(F.xxhash64(F.length(text), F.left(text, F.lit(200))), F.lit(every)) == 0)
-    found = _with_spans(sample, text).select(F.explode("_candidates").alias("c"), F.concat(*(f"_{k}" for k in PATTERNS)).alias("sure"))
-    label = (F.col("c.before").rlike(ANNOUNCED) | _overlaps(F.col("c"), F.col("sure"))).cast("double")
-    rows = found.select(label.alias("label"), _features(F.col("c")).alias("x"), F.xxhash64("c").alias("order")).checkpoint()
-    stands_for = {r.label: max(1.0, r["count"] / rows_per_label) for r in rows.groupBy("label").count().collect()}
-    rows = rows.withColumn("at", F.row_number().over(Window.partitionBy("label").orderBy("order"))).where(F.col("at") <= rows_per_label)
-    rows = rows.select("label", "x", (F.col("at") % 4 == 0).alias("kept")).coalesce(2).checkpoint()
-    counts = {(r.label, r.kept): r["count"] for r in rows.groupBy("label", "kept").count().collect()}
+    rows = candidate_counts(docs, text).checkpoint()
+    counts = {(r.label, r.kept): r.n for r in rows.groupBy("label", "kept").agg(F.sum("n").alias("n")).collect()}
     if len(counts) < 4:
         return None
-    learner = GBTClassifier(maxIter=5, maxDepth=3, stepSize=0.3, seed=1, featuresCol="v")
-    fitted = learner.fit(rows.where("NOT kept").select("label", array_to_vector("x").alias("v")))
+    weight = {label: 1 / max(1.0, (counts[label, True] + counts[label, False]) / rows_per_label) for label in (0.0, 1.0)}
+    weighted = F.col("n") * F.when(F.col("label") == 1, weight[1.0]).otherwise(weight[0.0])
+    learner = GBTClassifier(maxIter=5, maxDepth=3, stepSize=0.3, seed=1, featuresCol="v", weightCol="w")
+    fitted = learner.fit(rows.where("NOT kept").select("label", array_to_vector("x").alias("v"), weighted.alias("w")))
     model = CandidateModel([_tree(t._call_java("rootNode"), w) for t, w in zip(fitted.trees, fitted.treeWeights)], 1.0)
-    scored = rows.where("kept").select("label", F.round(model.probability(F.col("x")), 2).alias("p")).where("p >= 0.5")
+    scored = rows.where("kept").select("label", "n", F.round(model.probability(F.col("x")), 2).alias("p")).where("p >= 0.5")
     right = total = 0.0
     model.threshold = 2.0
-    for row in scored.groupBy("p").agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("all")).orderBy(F.desc("p")).collect():
-        right += row.right * stands_for[1.0]
-        total += row.right * stands_for[1.0] + (row["all"] - row.right) * stands_for[0.0]
-        if right >= precision * total:
+    for row in scored.groupBy("p").agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("all")).orderBy(F.desc("p")).collect():
+        right += row.right
+        total += row["all"]
+        if right >= precision * total and total >= round(1 / (1 - precision)):
             model.threshold = row.p - 0.005
     return model if model.threshold <= 1 else None
 

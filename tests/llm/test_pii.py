@@ -102,3 +102,10 @@ def test_many_numbers_in_one_text(spark):
     row = found.select("card", pii.redact(F.col("text"), ["card"]).alias("masked")).first()
     assert len(row.card) == 10_000 and all(text[s.start : s.end] == "4111 1111 1111 1111" for s in row.card)
     assert row.masked == text.replace("4111 1111 1111 1111", "[CARD]")
+
+
+def test_every_document_is_counted_for_training(spark):
+    # Tokens made up for the test.
+    docs = spark.range(25_000).select(F.concat(F.lit("token: a1b2c3d4e5f6a7b8c9 or part 12345678ABCDEFGH"), F.col("id") % 7).alias("text"))
+    counts = {r.label: r.n for r in pii.candidate_counts(docs).groupBy("label").agg(F.sum("n").alias("n")).collect()}
+    assert counts == {1.0: 25_000, 0.0: 25_000}
