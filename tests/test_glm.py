@@ -171,3 +171,11 @@ def test_fold_models_start_from_the_models_on_all_rows(spark, monkeypatch):
     glm.binomial_path(spark.createDataFrame(_data()), "y", TERMS, np.array([0.05, 0.01]), 1.0, fold="fold")
     assert evaluated[0] == {-1}
     assert sum(-1 not in e for e in evaluated) <= sum(-1 in e for e in evaluated)
+
+
+def test_fold_models_keep_their_hessian(spark, monkeypatch):
+    asked, run = [], glm._binomial_pass
+    monkeypatch.setattr(glm, "_binomial_pass", lambda *a: asked.append((set(a[-1]), a[6].sum())) or run(*a))
+    df = spark.createDataFrame(_data(n=20_000))
+    glm.binomial_path(df, "y", TERMS, np.array([0.05, 0.01]), 1.0, fold="fold")
+    assert all(hessians == 0 for folds, hessians in asked if -1 not in folds)
