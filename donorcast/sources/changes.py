@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,6 +44,10 @@ class ChangeTable:
     def has_batch(self, batch_id: int) -> bool:
         return any(b == batch_id and kind == _CHANGES for b, kind, _ in self._committed())
 
+    def is_new(self, before: int) -> bool:
+        """Whether nothing was committed before batch ``before``."""
+        return all(b >= before for b, _, _ in self._committed())
+
     def next_batch(self) -> int:
         return max((b for b, _, _ in self._committed()), default=-1) + 1
 
@@ -65,15 +69,25 @@ class ChangeTable:
 
     def changes(self, batch_id: int) -> DataFrame:
         """The rows that a committed batch added or replaced."""
-        paths = [path for b, kind, path in self._committed() if b == batch_id and kind == _CHANGES][:1]
-        return self._load(paths).where("NOT _gone").select(*self.schema.names)
+        return self._batch(batch_id).where("NOT _gone").select(*self.schema.names)
+
+    def changed_keys(self, batch_id: int) -> DataFrame:
+        """The keys that a committed batch added, replaced or removed."""
+        return self._batch(batch_id).select(*self.keys)
+
+    def _batch(self, batch_id: int) -> DataFrame:
+        return self._load([path for b, kind, path in self._committed() if b == batch_id and kind == _CHANGES][:1])
+
+    def write(self, changed: DataFrame, batch_id: int, gone: DataFrame | Column | None = None) -> None:
+        """Commit the changed rows, one per key, and the keys that are gone, unless the batch is committed.
 
-    def write(self, changed: DataFrame, batch_id: int, gone: DataFrame | None = None) -> None:
-        """Commit the changed rows, one per key, and the keys that are gone, unless the batch is committed."""
+        ``gone`` holds these keys, or is a condition that tells them among the changed rows.
+        """
         if self.has_batch(batch_id):
             return
-        rows = changed.select(*self.schema.names, F.lit(batch_id).cast("long").alias("_batch"), F.lit(False).alias("_gone"))
-        if gone is not None:
+        marked = gone if isinstance(gone, Column) else F.lit(False)
+        rows = changed.select(*self.schema.names, F.lit(batch_id).cast("long").alias("_batch"), marked.alias("_gone"))
+        if isinstance(gone, DataFrame):
             marks = gone.select(*self.keys, F.lit(batch_id).cast("long").alias("_batch"), F.lit(True).alias("_gone"))
             rows = rows.unionByName(marks, allowMissingColumns=True)
         self._store(rows, _CHANGES, batch_id)

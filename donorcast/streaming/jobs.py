@@ -33,7 +33,7 @@ from ..operators.features import FEATURE_COLUMNS, feature_table
 from ..sources.changes import ChangeTable
 from ..sources.schemas import ACTIONS, ACTS, MONEY_SUM, TABLE_SCHEMAS
 from ..sources.storage import input_workspace, matching_paths
-from ..sources.tables import CampaignTables, read_table
+from ..sources.tables import CampaignTables, read_table, suit_session
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -41,6 +41,7 @@ def read_feed(spark: SparkSession, folder: str, table: str, max_files_per_trigge
     feed = f"{folder.rstrip('/')}/{table}*.parquet"
     if not matching_paths(spark, feed):
         raise FileNotFoundError(f"no feed matches {feed}")
+    suit_session(spark, feed)
     reader = spark.readStream.schema(TABLE_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
@@ -245,10 +246,13 @@ def _stream_derived(
         changed = curated.changes(batch_id)
         replaced = before.join(changed.select("id"), "id", "left_semi")
         change = giving_days(changed, replaced, params)
+        if days.is_new(batch_id):
+            days.write(change, batch_id)
+            derived.write(derive(days.changes(batch_id)), batch_id)
+            return
         earlier = days.read(before=batch_id).join(change.select(*_DAY_KEYS), _DAY_KEYS, "left_semi")
-        sums = _summed(earlier.unionByName(change))
-        days.write(sums.where("acts > 0"), batch_id, gone=sums.where("acts = 0").select(*_DAY_KEYS))
-        touched = change.select(*keys).distinct()
+        days.write(_summed(earlier.unionByName(change)), batch_id, gone=F.col("acts") == 0)
+        touched = days.changed_keys(batch_id).select(*keys).distinct()
         fresh = derive(days.read().join(touched, keys, "left_semi"))
         derived.write(fresh, batch_id, gone=touched.join(fresh.select(*keys), keys, "left_anti"))
 

@@ -35,3 +35,13 @@ def test_changes_replace_add_and_remove(spark, table):
     assert table.next_batch() == 2
     table.write(spark.createDataFrame([(2, "c")], SCHEMA), 2)
     assert _rows(table.read()) == sorted([*want, (2, "c")])
+
+
+def test_a_condition_marks_the_rows_that_are_gone(spark, table):
+    assert table.is_new(0)
+    table.write(spark.createDataFrame([(1, "a"), (2, "a")], SCHEMA), 0)
+    assert table.is_new(0) and not table.is_new(1)
+    from_batch = spark.createDataFrame([(1, "b"), (2, "none")], SCHEMA)
+    table.write(from_batch, 1, gone=from_batch["value"] == "none")
+    assert _rows(table.read()) == [(1, "b")]
+    assert _rows(table.changed_keys(1)) == [(1,), (2,)]
