@@ -179,3 +179,23 @@ def test_fold_models_keep_their_hessian(spark, monkeypatch):
     df = spark.createDataFrame(_data(n=20_000))
     glm.binomial_path(df, "y", TERMS, np.array([0.05, 0.01]), 1.0, fold="fold")
     assert all(hessians == 0 for folds, hessians in asked if -1 not in folds)
+
+
+def test_sums_come_from_a_bounded_number_of_tasks(spark):
+    def one_per_task(batches):
+        list(batches)
+        yield pd.DataFrame({"block": [0], "stats": [[1.0]]})
+
+    cores = spark.sparkContext.defaultParallelism
+    (row,) = glm._summed(spark.range(0, 1000, 1, 20 * cores), one_per_task)
+    assert row["s"][0] <= 2 * cores
+
+
+def test_moments_are_sums_over_each_fold(spark):
+    rows = [(k % 3, float(k % 2), 1e6 + k, None if k == 4 else float(k * k)) for k in range(9)]
+    found = glm.moments(spark.createDataFrame(rows, "fold int, y double, a double, b double"), "y", ["a", "b"], "fold")
+    b = np.array([0.0 if r[3] is None else r[3] - found.shift[1] for r in rows])  # a missing value adds nothing
+    a = np.array([r[2] for r in rows]) - found.shift[0]
+    for k in range(3):
+        assert found.n[k] == 3
+        assert np.allclose(found.sxx[k], [[a[k::3] @ a[k::3], a[k::3] @ b[k::3]], [a[k::3] @ b[k::3], b[k::3] @ b[k::3]]])
