@@ -1,3 +1,5 @@
+import time
+
 from donorcast.sources import tables
 
 
@@ -27,3 +29,19 @@ def test_settings_of_the_session_are_kept(spark, small_dir):
         assert spark.conf.get(key) == "16m"
     finally:
         spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
+def test_a_query_leaves_no_shuffle_files(spark, small_dir):
+    def files():
+        found = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {found.apply(i).getName() for i in range(found.size()) if found.apply(i).getName().startswith("shuffle_")}
+
+    acts = tables.read_table(spark, small_dir, "acts")
+    before = files()
+    acts.repartition(8, "contact_id").write.format("noop").mode("overwrite").save()
+    until = time.monotonic() + 20
+    while files() - before and time.monotonic() < until:
+        time.sleep(0.2)
+    assert not files() - before
+    counts = acts.groupBy("contact_id").count()
+    assert sorted(counts.collect()) == sorted(counts.collect())  # computed again where needed
