@@ -45,3 +45,14 @@ def test_a_query_leaves_no_shuffle_files(spark, small_dir):
     assert not files() - before
     counts = acts.groupBy("contact_id").count()
     assert sorted(counts.collect()) == sorted(counts.collect())  # computed again where needed
+
+
+def test_large_files_are_read_in_small_parts(spark, small_dir):
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key, None)
+    try:
+        spark.conf.unset(key)
+        tables.read_table(spark, small_dir, "actions")
+        assert spark.conf.get(key) == "16m"
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
